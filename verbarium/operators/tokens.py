@@ -50,13 +50,23 @@ def body_terms(bodies: DataFrame, stopwords: DataFrame | None, id_col: str = "do
     return _drop_stopwords(toks, stopwords)
 
 
-def body_token_arrays(bodies: DataFrame, stopwords: DataFrame | None) -> DataFrame:
-    """``(doc_id, tokens)``: every body's kept word runs in order, an empty array if none."""
-    toks = bodies.select("doc_id", F.posexplode(word_runs(F.col("body"))).alias("k", "term"))
-    kept = _drop_stopwords(toks, stopwords)
+def ordered_token_arrays(ids: DataFrame, tokens: DataFrame, stopwords: DataFrame | None) -> DataFrame:
+    """``(doc_id, tokens)`` from ``(doc_id, k, term)`` rows: kept terms in ``k`` order.
+
+    Every id of ``ids`` gets a row; an id without kept terms gets an empty
+    array.  Each array holds one document's tokens, so it is bounded by the
+    document's own size.
+    """
+    kept = _drop_stopwords(tokens, stopwords)
     packed = kept.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("k", "term"))).alias("_t"))
     return (
-        bodies.select("doc_id")
+        ids.select("doc_id")
         .join(packed, "doc_id", "left")
         .select("doc_id", F.coalesce(F.col("_t.term"), F.array().cast("array<string>")).alias("tokens"))
     )
+
+
+def body_token_arrays(bodies: DataFrame, stopwords: DataFrame | None) -> DataFrame:
+    """``(doc_id, tokens)``: every body's kept word runs in order, an empty array if none."""
+    toks = bodies.select("doc_id", F.posexplode(word_runs(F.col("body"))).alias("k", "term"))
+    return ordered_token_arrays(bodies, toks, stopwords)

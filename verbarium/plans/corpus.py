@@ -17,6 +17,7 @@ from verbarium.operators import tfidf as tw
 from verbarium.operators.reviews import top_k_ranked
 from verbarium.operators.tokens import document_terms, document_tokens, line_tokens
 from verbarium.operators.wordcount import text_word_count
+from verbarium.session import materialize
 from verbarium.sources import corpus as src
 from verbarium.sources.lists import query_terms, stopword_set, stopword_set_stripped
 from verbarium.sources.sinks import word_count_lines, write_text_parts
@@ -31,6 +32,7 @@ class CorpusStats:
     """
 
     def __init__(self, news_files: DataFrame, stopwords: DataFrame):
+        self.files = news_files
         self.docs = src.news_corpus(news_files)
         self.stopwords = stopwords
 
@@ -40,7 +42,7 @@ class CorpusStats:
 
     @cached_property
     def n_docs(self):
-        return tw.row_count(self.docs)
+        return tw.row_count(self.files)
 
     @cached_property
     def terms(self) -> DataFrame:
@@ -48,7 +50,12 @@ class CorpusStats:
 
     @cached_property
     def tf(self) -> DataFrame:
-        return tw.term_frequency(self.terms, ["doc_id"])
+        """The term table ``(doc_id, term, tf)``, stored once in the shared folder.
+
+        Document frequencies, weights and vector lengths all read it, so the
+        tokenising pass runs once instead of once per use.
+        """
+        return materialize(tw.term_frequency(self.terms, ["doc_id"]), "terms")
 
     @cached_property
     def df(self) -> DataFrame:

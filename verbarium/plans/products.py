@@ -139,3 +139,59 @@ def ingest_reviews(spark: SparkSession, folder: str, output: str | None = None)
     quarantine.write.mode("errorifexists").parquet(f"{base}/quarantine")
     clean.write.mode("errorifexists").parquet(f"{base}/reviews")
     return spark.read.parquet(f"{base}/reviews")
+
+
+# Review-text search over products ----------------------------------------------
+
+
+class ProductReviewIndex:
+    """TF-IDF over products, each product's document being all its review texts.
+
+    Every distinct non-null asin is a document (repeated reviews count again,
+    null texts add nothing); tokens are search tokens with the ``default``
+    stopwords removed.  The per-product term table is stored once; the hot
+    product that holds a large share of all reviews is combined map-side.
+    """
+
+    def __init__(self, reviews: DataFrame, stopwords: DataFrame):
+        from verbarium.operators import tfidf as tw
+        from verbarium.operators.tokens import document_terms
+        from verbarium.session import materialize
+
+        texts = reviews.where(F.col("asin").isNotNull()).select(
+            F.col("asin").alias("doc_id"), F.col("review_text").alias("text")
+        )
+        self.products = reviews.where(F.col("asin").isNotNull()).select(F.col("asin").alias("doc_id")).distinct()
+        self.n_docs = tw.row_count(self.products)
+        terms = document_terms(texts.where(F.col("text").isNotNull()), stopwords)
+        self.tf = materialize(tw.term_frequency(terms, ["doc_id"]), "product-terms")
+        self.df = tw.document_frequency(self.tf)
+        self.idf = tw.idf_table(self.df, self.n_docs)
+        self.weights = tw.tfidf_weights(self.tf, self.idf)
+
+    @classmethod
+    def from_tables(cls, tables: Tables, list_name: str = "default") -> "ProductReviewIndex":
+        from verbarium.sources.lists import stopword_set
+
+        return cls(tables.reviews(), stopword_set(tables.stop_terms(), list_name))
+
+
+def product_review_search(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """Ten best products per query by cosine over the text of all their reviews."""
+    from verbarium.operators.scoring import query_term_counts, sparse_cosine, top_k_with_fallback
+    from verbarium.sources.lists import query_terms
+
+    tables = Tables(spark, folder)
+    index = ProductReviewIndex.from_tables(tables)
+    queries = tables.search_queries()
+    qtf, qn = query_term_counts(query_terms(queries))
+    scores = sparse_cosine(index.weights, qtf, qn, ["doc_id"])
+    top = top_k_with_fallback(scores, queries, index.products, k)
+    return top.select("query_id", "rank", F.col("doc_id").alias("asin"), "score")
+
+
+def product_review_keywords(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The ``k`` most distinctive review terms of every product by TF-IDF weight."""
+    index = ProductReviewIndex.from_tables(Tables(spark, folder))
+    ranked = rv.top_k_per_group(index.weights.where(F.col("weight") > 0), ["doc_id"], [F.desc("weight"), F.asc("term")], k)
+    return ranked.select(F.col("doc_id").alias("asin"), "rank", "term", "tf", "weight")

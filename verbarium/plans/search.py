@@ -29,7 +29,7 @@ from verbarium.operators.scoring import (
 )
 from verbarium.operators.tokens import body_terms
 from verbarium.plans.corpus import CorpusStats, line_statistics
-from verbarium.session import fresh_path
+from verbarium.session import fresh_path, materialize
 from verbarium.sources import corpus as src
 from verbarium.sources.lists import query_terms, stopword_set_stripped
 from verbarium.sources.sinks import tuple_line, write_text_file_per_group
@@ -65,7 +65,7 @@ def rank_with_best_line(
     stats: CorpusStats, queries: DataFrame, k: int = 10, max_lines=None
 ) -> DataFrame:
     """For every query, the ``k`` best documents, each with its best line."""
-    top = top_k_with_fallback(document_scores(stats, queries), queries, stats.docs, k)
+    top = materialize(top_k_with_fallback(document_scores(stats, queries), queries, stats.docs, k), "top")
     winners = stats.docs.join(top.select("doc_id").distinct(), "doc_id", "left_semi")
     scores = line_scores(winners, stats.stopwords, queries, top, max_lines)
     best = best_line(scores, top, src.numbered_lines(winners))
@@ -207,8 +207,8 @@ class BodyVectors:
         self.docs = src.news_corpus(news_files)
         self.stopwords = stopwords
         self.bodies = self.docs.select("doc_id", body_text(F.col("text")).alias("body"))
-        self.n_docs = tw.row_count(self.docs)
-        self.tf = tw.term_frequency(body_terms(self.bodies, stopwords), ["doc_id"])
+        self.n_docs = tw.row_count(news_files)
+        self.tf = materialize(tw.term_frequency(body_terms(self.bodies, stopwords), ["doc_id"]), "body-terms")
         self.df = tw.document_frequency(self.tf)
         self.idf = tw.idf_table(self.df, self.n_docs)
         self.weights = tw.normalize_weights(tw.tfidf_weights(self.tf, self.idf), ["doc_id"], "l2")
@@ -276,3 +276,33 @@ def document_keywords(spark: SparkSession, folder: str, k: int = 5) -> DataFrame
     unit = tw.normalize_weights(stats.weights, ["doc_id"], "l2").where(F.col("weight") > 0)
     top = top_k_per_group(unit, ["doc_id"], [F.desc("weight"), F.asc("term")], k)
     return top.select("doc_id", "rank", "term", "weight")
+
+
+def save_token_corpus(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Clean every news file to body tokens, save them as a token corpus and reload it.
+
+    The corpus ``(doc_id, token_text)`` is written as Parquet below ``output``
+    (a fresh folder under the shared folder by default).  Reloading splits
+    ``token_text`` at whitespace and drops the stripped stopwords again; the
+    reloaded tokens are compared with the originals and any difference is an
+    error.  Returns the reloaded corpus.
+    """
+    from verbarium.functions.text import whitespace_terms
+    from verbarium.operators.tokens import body_token_arrays, ordered_token_arrays
+
+    tables = Tables(spark, folder)
+    stop = stopword_set_stripped(tables.stop_terms(), "default")
+    bodies = src.news_corpus(tables.news_files()).select("doc_id", body_text(F.col("text")).alias("body"))
+    tokens = materialize(body_token_arrays(bodies, stop), "body-tokens")
+    path = output or fresh_path(spark, "token-corpus")
+    tokens.select("doc_id", F.array_join("tokens", " ").alias("token_text")).write.mode("errorifexists").parquet(path)
+    saved = spark.read.parquet(path)
+    pieces = saved.select("doc_id", F.posexplode(whitespace_terms(F.col("token_text"))).alias("k", "term"))
+    reloaded = ordered_token_arrays(saved, pieces, stop).withColumnRenamed("tokens", "reloaded")
+    bad = tokens.join(reloaded, "doc_id", "full_outer").where(
+        F.col("tokens").isNull() | F.col("reloaded").isNull() | (F.col("tokens") != F.col("reloaded"))
+    )
+    n_bad = bad.count()
+    if n_bad:
+        raise ValueError(f"{n_bad} documents changed their tokens in the saved corpus")
+    return saved

@@ -48,3 +48,16 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, not yet existing path below the shared folder."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, name: str = "stage"):
+    """Write ``df`` as Parquet below the shared folder and continue from the stored copy.
+
+    Used for intermediate tables that several later branches read (the term
+    table of a corpus, a per-query top-k): they are computed once, the plan
+    behind them is cut off, and the copy survives the loss of executors.
+    """
+    spark = df.sparkSession
+    path = fresh_path(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
