@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 
 import duckdb
@@ -24,6 +25,10 @@ def _is_float(series: pd.Series) -> bool:
 def _canon(value):
     if value is None or (isinstance(value, float) and math.isnan(value)):
         return None
+    if isinstance(value, pd.Timestamp):
+        value = value.to_pydatetime()
+    if isinstance(value, datetime.datetime) and value.time() == datetime.time(0):
+        return value.date()
     if hasattr(value, "item"):
         return value.item()
     return value
