@@ -44,7 +44,9 @@ def top_k_ranked(table: DataFrame, order: list, k: int = 10) -> DataFrame:
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), *table.columns)
 
 
-PRODUCT_ORDER = [F.desc("n_reviews"), F.asc("asin"), F.asc("price")]
+def product_order() -> list:
+    """Ranking order of priced products: most reviews, then smaller asin, then lower price."""
+    return [F.desc("n_reviews"), F.asc("asin"), F.asc("price")]
 
 
 def top_reviewed_products(stats_with_price: DataFrame, k: int = 10) -> DataFrame:
@@ -52,7 +54,7 @@ def top_reviewed_products(stats_with_price: DataFrame, k: int = 10) -> DataFrame
 
     Ties go to the smaller asin, then the lower price.
     """
-    return top_k_ranked(stats_with_price, PRODUCT_ORDER, k)
+    return top_k_ranked(stats_with_price, product_order(), k)
 
 
 def top_k_per_group(table: DataFrame, group: list[str], order: list, k: int) -> DataFrame:

@@ -110,7 +110,7 @@ def top_reviewed_products_by_category(spark: SparkSession, folder: str, k: int =
     stats = rv.review_stats_by_product(tables.reviews())
     lines = products.where(F.col("price").isNotNull()).select("line_id", "asin", "price")
     rows = stats.join(lines, "asin").join(rv.categories_of(products), "line_id")
-    top = rv.top_k_per_group(rows, ["category"], rv.PRODUCT_ORDER, k)
+    top = rv.top_k_per_group(rows, ["category"], rv.product_order(), k)
     return top.select("category", "rank", "asin", "n_reviews", "avg_rating", "price")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verbarium.operators import tfidf as tw
-from verbarium.operators.reviews import PRODUCT_ORDER, top_k_ranked
+from verbarium.operators.reviews import product_order, top_k_ranked
 from verbarium.operators.tokens import document_terms
 from verbarium.operators.wordcount import text_lines, words
 from verbarium.sources.reviews import review_date
@@ -104,7 +104,7 @@ def streaming_top_reviewed_products(
         if previous is not None:
             kept = previous.join(changed.select("asin"), "asin", "left_anti")
             fresh = fresh.unionByName(kept.select(*fresh.columns))
-        ranked = top_k_ranked(fresh, PRODUCT_ORDER, k)
+        ranked = top_k_ranked(fresh, product_order(), k)
         write_batch(ranked, published, batch_id)
 
     _run(_review_stats(reviews, ["asin"]), work_dir, handle)
