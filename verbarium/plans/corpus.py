@@ -19,7 +19,7 @@ from verbarium.operators.tokens import document_terms, document_tokens, line_tok
 from verbarium.operators.wordcount import text_word_count
 from verbarium.session import materialize
 from verbarium.sources import corpus as src
-from verbarium.sources.lists import query_terms, stopword_set, stopword_set_stripped
+from verbarium.sources.lists import query_terms, stopword_set, stopword_set_stripped, stopword_terms
 from verbarium.sources.sinks import word_count_lines, write_text_parts
 from verbarium.sources.tables import Tables
 
@@ -38,7 +38,7 @@ class CorpusStats:
 
     @classmethod
     def from_tables(cls, tables: Tables, list_name: str = "default") -> "CorpusStats":
-        return cls(tables.news_files(), stopword_set(tables.stop_terms(), list_name))
+        return cls(tables.news_files(), stopword_terms(tables.stop_terms(), list_name))
 
     @cached_property
     def n_docs(self):

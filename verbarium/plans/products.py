@@ -171,9 +171,9 @@ class ProductReviewIndex:
 
     @classmethod
     def from_tables(cls, tables: Tables, list_name: str = "default") -> "ProductReviewIndex":
-        from verbarium.sources.lists import stopword_set
+        from verbarium.sources.lists import stopword_terms
 
-        return cls(tables.reviews(), stopword_set(tables.stop_terms(), list_name))
+        return cls(tables.reviews(), stopword_terms(tables.stop_terms(), list_name))
 
 
 def product_review_search(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:

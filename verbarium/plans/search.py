@@ -31,7 +31,7 @@ from verbarium.operators.tokens import body_terms
 from verbarium.plans.corpus import CorpusStats, line_statistics
 from verbarium.session import fresh_path, materialize
 from verbarium.sources import corpus as src
-from verbarium.sources.lists import query_terms, stopword_set_stripped
+from verbarium.sources.lists import query_terms, stopword_terms_stripped
 from verbarium.sources.sinks import tuple_line, write_text_file_per_group
 from verbarium.functions.text import python_number_literal, python_str_literal
 from verbarium.sources.tables import Tables
@@ -66,7 +66,10 @@ def rank_with_best_line(
 ) -> DataFrame:
     """For every query, the ``k`` best documents, each with its best line."""
     top = materialize(top_k_with_fallback(document_scores(stats, queries), queries, stats.docs, k), "top")
-    winners = stats.docs.join(top.select("doc_id").distinct(), "doc_id", "left_semi")
+    # Only the winners are read again, straight from the files (a broadcast
+    # semi-join on at most k ids per query), then spread by document.
+    files = stats.files.join(top.select(F.col("doc_id").alias("file_name")).distinct(), "file_name", "left_semi")
+    winners = src.news_corpus(files)
     scores = line_scores(winners, stats.stopwords, queries, top, max_lines)
     best = best_line(scores, top, src.numbered_lines(winners))
     return top.join(best, ["query_id", "doc_id"]).select(
@@ -98,7 +101,7 @@ def search_files(spark: SparkSession, corpus_dir: str, stopword_file: str, query
 
     docs = src.read_document_folder(spark, corpus_dir).withColumnRenamed("doc_id", "file_name").withColumnRenamed("text", "content")
     stats = CorpusStats(docs, read_stopword_file(spark, stopword_file))
-    ranked = rank_with_best_line(stats, read_query_file(spark, query_file), k)
+    ranked = materialize(rank_with_best_line(stats, read_query_file(spark, query_file), k), "ranked")
     write_text_file_per_group(result_lines(ranked), output, "query_id", ["rank"])
     return ranked
 
@@ -114,7 +117,7 @@ def search_with_best_line(spark: SparkSession, folder: str, k: int = 10, output:
     shared folder by default).
     """
     tables = Tables(spark, folder)
-    ranked = rank_with_best_line(CorpusStats.from_tables(tables), tables.search_queries(), k)
+    ranked = materialize(rank_with_best_line(CorpusStats.from_tables(tables), tables.search_queries(), k), "ranked")
     write_text_file_per_group(result_lines(ranked), output or fresh_path(spark, "search"), "query_id", ["rank"])
     return ranked
 
@@ -215,7 +218,7 @@ class BodyVectors:
 
     @classmethod
     def from_tables(cls, tables: Tables, list_name: str = "default") -> "BodyVectors":
-        return cls(tables.news_files(), stopword_set_stripped(tables.stop_terms(), list_name))
+        return cls(tables.news_files(), stopword_terms_stripped(tables.stop_terms(), list_name))
 
     def vectors(self) -> DataFrame:
         """``(doc_id, term, term_idx, tf, weight)`` with ``term_idx`` in code-point order."""
@@ -252,7 +255,7 @@ def search_document_subset(spark: SparkSession, folder: str, names: DataFrame |
     if names is None:
         names = files.select("file_name")
     subset = files.join(names.select("file_name").distinct(), "file_name", "left_semi")
-    body = BodyVectors(subset, stopword_set_stripped(tables.stop_terms(), "default"))
+    body = BodyVectors(subset, stopword_terms_stripped(tables.stop_terms(), "default"))
     return body.search(tables.search_queries(), k)
 
 
@@ -291,7 +294,7 @@ def save_token_corpus(spark: SparkSession, folder: str, output: str | None = Non
     from verbarium.operators.tokens import body_token_arrays, ordered_token_arrays
 
     tables = Tables(spark, folder)
-    stop = stopword_set_stripped(tables.stop_terms(), "default")
+    stop = stopword_terms_stripped(tables.stop_terms(), "default")
     bodies = src.news_corpus(tables.news_files()).select("doc_id", body_text(F.col("text")).alias("body"))
     tokens = materialize(body_token_arrays(bodies, stop), "body-tokens")
     path = output or fresh_path(spark, "token-corpus")

@@ -9,7 +9,7 @@ from verbarium.operators import sketches as sk
 from verbarium.operators.tokens import document_terms
 from verbarium.operators.wordcount import piece_lengths, text_lines, words
 from verbarium.plans.corpus import CorpusStats
-from verbarium.sources.lists import stopword_set
+from verbarium.sources.lists import stopword_terms
 from verbarium.sources.tables import Tables
 
 
@@ -43,7 +43,7 @@ def approx_distinct_terms(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated vocabulary size of the news corpus and of the review texts."""
     tables = Tables(spark, folder)
     stats = CorpusStats.from_tables(tables)
-    stop = stopword_set(tables.stop_terms(), "default")
+    stop = stopword_terms(tables.stop_terms(), "default")
     news = sk.approx_distinct(document_terms(stats.docs, stats.stopwords), "term").select(
         F.lit("news").alias("source"), F.col("est").alias("est_terms")
     )

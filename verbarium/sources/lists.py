@@ -8,28 +8,37 @@ from pyspark.sql import functions as F
 from verbarium.functions.text import query_line, strip_punctuation, whitespace_terms
 
 
-def stopword_set(stop_terms: DataFrame, list_name: str = "default") -> DataFrame:
-    """Distinct stopwords of one list: each raw line minus one trailing ``\\r``.
+def stopword_terms(stop_terms: DataFrame, list_name: str = "default") -> DataFrame:
+    """Stopwords of one list, repeats kept: each raw line minus one trailing ``\\r``.
 
     Nothing else changes: case, leading spaces and apostrophes stay, and a
-    blank line makes the empty string a stopword.  Output ``(term)``.
+    blank line makes the empty string a stopword.  Anti-joins against this
+    table need no de-duplication, which saves a shuffle per use.
     """
-    return (
-        stop_terms.where(F.col("list_name") == F.lit(list_name))
-        .select(F.regexp_replace("line", r"\r\z", "").alias("term"))
-        .distinct()
+    return stop_terms.where(F.col("list_name") == F.lit(list_name)).select(
+        F.regexp_replace("line", r"\r\z", "").alias("term")
     )
 
 
+def stopword_set(stop_terms: DataFrame, list_name: str = "default") -> DataFrame:
+    """Distinct stopwords of one list, as :func:`stopword_terms`.  Output ``(term)``."""
+    return stopword_terms(stop_terms, list_name).distinct()
+
+
+def stopword_terms_stripped(stop_terms: DataFrame, list_name: str = "default") -> DataFrame:
+    """Stopwords of one list with punctuation deleted from each entry, repeats kept."""
+    return stopword_terms(stop_terms, list_name).select(strip_punctuation(F.col("term")).alias("term"))
+
+
 def stopword_set_stripped(stop_terms: DataFrame, list_name: str = "default") -> DataFrame:
     """Distinct stopwords of one list with punctuation deleted from each entry."""
-    return stopword_set(stop_terms, list_name).select(strip_punctuation(F.col("term")).alias("term")).distinct()
+    return stopword_terms_stripped(stop_terms, list_name).distinct()
 
 
 def read_stopword_file(spark, path: str) -> DataFrame:
     """Stopwords from a text file with one entry per line (``\\r\\n`` or ``\\n``)."""
     lines = spark.read.text(path).select(F.lit("file").alias("list_name"), F.col("value").alias("line"))
-    return stopword_set(lines, "file")
+    return stopword_terms(lines, "file")
 
 
 def query_terms(search_queries: DataFrame) -> DataFrame:
