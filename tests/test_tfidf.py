@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from verbarium.operators import tfidf as tw
-from verbarium.operators.scoring import onehot_query_counts, query_term_counts, sparse_cosine
+from verbarium.operators.scoring import onehot_query_vectors, query_vectors, sparse_cosine
 
 TOY = [(1, ["like", "banana", "cake"]), (2, ["like", "banana", "banana", "milk"]), (3, ["good", "night"])]
 
@@ -46,11 +46,10 @@ def test_normalisations(toy):
 def scores(spark, w, query, mode):
     q = spark.createDataFrame([(0, i, t) for i, t in enumerate(query)], "query_id long, pos int, term string")
     if mode == "list":
-        qtf, qn = query_term_counts(q)
+        vectors = query_vectors(q)
     else:
-        vocab = w.select("term").distinct()
-        qtf, qn = onehot_query_counts(q, vocab)
-    got = {r.doc_id: r.score for r in sparse_cosine(w, qtf, qn, ["doc_id"]).collect()}
+        vectors = onehot_query_vectors(q, w.select("term").distinct())
+    got = {r.doc_id: r.score for r in sparse_cosine(w, vectors, ["doc_id"]).collect()}
     return [got.get(d, 0.0) for d in (1, 2, 3)]
 
 

@@ -2,63 +2,75 @@
 
 ``score = sum over query terms q of w(unit, q) / (sqrt(|Q|) * |unit|)``.
 The dot product only needs the units' weights for query terms, so it is a
-join of the (small) query-term table to the weights on ``term``; the vector
-length needs all of a unit's weights and is a grouped sum.  Units that share
+join of the (small) query-vector table to the weights on ``term``; the vector
+length needs all of a unit's weights and is a window sum over the unit.  Units that share
 no term with a query score 0 and are never materialised, except where a
 result asks for every (query, unit) pair.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from verbarium.operators.reviews import top_k_per_group
-from verbarium.operators.tfidf import safe_ratio, vector_norms
+from verbarium.operators.tfidf import safe_ratio
 
 
-def query_term_counts(query_terms: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(query_id, term, qtf)`` and ``(query_id, qn)`` of a list-mode query.
+def query_vectors(query_terms: DataFrame) -> DataFrame:
+    """``(query_id, term, qtf, qn)`` of list-mode queries, one small table.
 
-    Repeats raise ``qtf`` and unknown terms still count in ``qn``.
+    ``qtf`` counts a term's repeats in the query and ``qn`` is the query's
+    length, unknown terms and repeats included.
     """
     qtf = query_terms.groupBy("query_id", "term").agg(F.count(F.lit(1)).alias("qtf"))
-    qn = query_terms.groupBy("query_id").agg(F.count(F.lit(1)).alias("qn"))
-    return qtf, qn
+    return qtf.withColumn("qn", F.sum("qtf").over(Window.partitionBy("query_id")))
 
 
-def onehot_query_counts(query_terms: DataFrame, vocab_terms: DataFrame) -> tuple[DataFrame, DataFrame]:
+def onehot_query_vectors(query_terms: DataFrame, vocab_terms: DataFrame) -> DataFrame:
     """The one-hot form: distinct query terms that are in the vocabulary, each once."""
     known = query_terms.select("query_id", "term").distinct().join(vocab_terms.select("term"), "term")
-    qtf = known.withColumn("qtf", F.lit(1).cast("bigint"))
-    qn = known.groupBy("query_id").agg(F.count(F.lit(1)).alias("qn"))
-    return qtf, qn
+    return known.select(
+        "query_id", "term", F.lit(1).cast("bigint").alias("qtf"),
+        F.count(F.lit(1)).over(Window.partitionBy("query_id")).alias("qn"),
+    )
 
 
 def sparse_cosine(
     weights: DataFrame,
-    qtf: DataFrame,
-    qn: DataFrame,
+    queries: DataFrame,
     unit: list[str],
-    norms: DataFrame | None = None,
     pairs: list[str] | None = None,
+    unit_length: bool = False,
 ) -> DataFrame:
     """``(query_id, *unit, score)`` for units sharing at least one term with a query.
 
-    ``pairs`` names extra columns of ``qtf`` that must also match the weights
-    (for line scoring, the document each query is restricted to).
+    ``queries`` is a query-vector table ``(query_id, term, qtf, qn)``;
+    ``pairs`` names extra columns of it that must also match the weights
+    (for line scoring, the document each query is restricted to).  Each
+    unit's vector length is a window over its weights, so the dot product,
+    the length and the query size come out of one aggregation.  With
+    ``unit_length`` the weights are already unit length and are not divided
+    again.
     """
-    if norms is None:
-        norms = vector_norms(weights, unit)
+    if unit_length:
+        sized = weights.withColumn("_norm2", F.lit(1.0))
+    else:
+        sized = weights.withColumn(
+            "_norm2", F.sum(F.col("weight") * F.col("weight")).over(Window.partitionBy(*unit))
+        )
     keys = ["term"] + (pairs or [])
     dots = (
-        weights.join(qtf, keys)
+        sized.join(queries, keys)
         .groupBy("query_id", *unit)
-        .agg(F.sum(F.col("weight") * F.col("qtf")).alias("dot"))
+        .agg(
+            F.sum(F.col("weight") * F.col("qtf")).alias("_dot"),
+            F.max("_norm2").alias("_norm2"),
+            F.max("qn").alias("_qn"),
+        )
     )
-    scored = dots.join(norms, unit).join(qn, "query_id")
-    score = safe_ratio(F.col("dot"), F.sqrt(F.col("qn").cast("double")) * F.sqrt("norm2"))
-    return scored.select("query_id", *unit, score.alias("score"))
+    score = safe_ratio(F.col("_dot"), F.sqrt(F.col("_qn").cast("double")) * F.sqrt("_norm2"))
+    return dots.select("query_id", *unit, score.alias("score"))
 
 
 def full_score_grid(scores: DataFrame, queries: DataFrame, units: DataFrame, unit: list[str]) -> DataFrame:
@@ -83,14 +95,18 @@ def top_k_with_fallback(
     score, the smallest ids fill the list.  Only the ``k`` smallest ids can
     ever fill a slot, so those ``k`` (a bounded list) are the only zero-score
     candidates added; the full grid of pairs is never built.
+
+    A unit can appear twice among the candidates (scored and as a filler),
+    so the first ``2k`` rows of each query are kept, de-duplicated and
+    ranked again; those steps reuse the partitioning by query.
     """
     order = [F.desc("score"), F.asc(unit)]
     rounded = scores.select("query_id", unit, F.round("score", digits).alias("score"))
-    best = top_k_per_group(rounded, ["query_id"], order, k).drop("rank")
     smallest = units.select(unit).orderBy(unit).limit(k).select(F.collect_list(unit)).scalar()
     fallback = queries.select("query_id", F.explode(smallest).alias(unit), F.lit(0.0).alias("score"))
-    candidates = best.unionByName(fallback).groupBy("query_id", unit).agg(F.max("score").alias("score"))
-    ranked = top_k_per_group(candidates, ["query_id"], order, k)
+    head = top_k_per_group(rounded.unionByName(fallback), ["query_id"], order, 2 * k)
+    distinct = head.groupBy("query_id", unit).agg(F.max("score").alias("score"))
+    ranked = top_k_per_group(distinct, ["query_id"], order, k)
     return ranked.select("query_id", "rank", unit, "score")
 
 

@@ -22,8 +22,8 @@ from verbarium.operators.reviews import top_k_per_group
 from verbarium.operators.scoring import (
     best_line,
     full_score_grid,
-    onehot_query_counts,
-    query_term_counts,
+    onehot_query_vectors,
+    query_vectors,
     sparse_cosine,
     top_k_with_fallback,
 )
@@ -44,8 +44,7 @@ def first_query(queries: DataFrame) -> DataFrame:
 
 def document_scores(stats: CorpusStats, queries: DataFrame) -> DataFrame:
     """``(query_id, doc_id, score)`` in list mode, for documents sharing a query term."""
-    qtf, qn = query_term_counts(query_terms(queries))
-    return sparse_cosine(stats.weights, qtf, qn, ["doc_id"])
+    return sparse_cosine(stats.weights, query_vectors(query_terms(queries)), ["doc_id"])
 
 
 def line_scores(docs: DataFrame, stopwords: DataFrame, queries: DataFrame, pairs: DataFrame, max_lines=None) -> DataFrame:
@@ -56,9 +55,8 @@ def line_scores(docs: DataFrame, stopwords: DataFrame, queries: DataFrame, pairs
     """
     wanted = docs.join(pairs.select("doc_id").distinct(), "doc_id", "left_semi")
     weights = line_statistics(wanted, stopwords, max_lines)
-    qtf, qn = query_term_counts(query_terms(queries))
-    pair_qtf = qtf.join(pairs.select("query_id", "doc_id"), "query_id")
-    return sparse_cosine(weights, pair_qtf, qn, ["doc_id", "line_no"], pairs=["doc_id"])
+    vectors = query_vectors(query_terms(queries)).join(pairs.select("query_id", "doc_id"), "query_id")
+    return sparse_cosine(weights, vectors, ["doc_id", "line_no"], pairs=["doc_id"])
 
 
 def rank_with_best_line(
@@ -150,8 +148,7 @@ def cosine_onehot_relevance(spark: SparkSession, folder: str) -> DataFrame:
     tables = Tables(spark, folder)
     stats = CorpusStats.from_tables(tables)
     queries = tables.search_queries()
-    qtf, qn = onehot_query_counts(query_terms(queries), stats.df)
-    scores = sparse_cosine(stats.weights, qtf, qn, ["doc_id"])
+    scores = sparse_cosine(stats.weights, onehot_query_vectors(query_terms(queries), stats.df), ["doc_id"])
     return full_score_grid(scores, queries, stats.docs, ["doc_id"])
 
 
@@ -174,8 +171,7 @@ def line_relevance(spark: SparkSession, folder: str, query_id: int | None = None
     queries = tables.search_queries()
     one = first_query(queries) if query_id is None else queries.where(F.col("query_id") == query_id)
     weights = line_statistics(stats.docs, stats.stopwords)
-    qtf, qn = query_term_counts(query_terms(one))
-    scores = sparse_cosine(weights, qtf, qn, ["doc_id", "line_no"])
+    scores = sparse_cosine(weights, query_vectors(query_terms(one)), ["doc_id", "line_no"])
     lines = src.numbered_lines(stats.docs)
     return lines.join(scores, ["doc_id", "line_no"], "left").select(
         "doc_id", "line_no", F.coalesce("score", F.lit(0.0)).alias("score")
@@ -189,8 +185,7 @@ def best_line_per_document(spark: SparkSession, folder: str, query_id: int | Non
     queries = tables.search_queries()
     one = first_query(queries) if query_id is None else queries.where(F.col("query_id") == query_id)
     weights = line_statistics(stats.docs, stats.stopwords)
-    qtf, qn = query_term_counts(query_terms(one))
-    scores = sparse_cosine(weights, qtf, qn, ["doc_id", "line_no"])
+    scores = sparse_cosine(weights, query_vectors(query_terms(one)), ["doc_id", "line_no"])
     pairs = stats.docs.select("doc_id", one.select(F.min("query_id")).scalar().alias("query_id"))
     best = best_line(scores, pairs, src.numbered_lines(stats.docs))
     return best.select("doc_id", "line_no", "line", "line_score")
@@ -227,11 +222,8 @@ class BodyVectors:
 
     def scores(self, queries: DataFrame) -> DataFrame:
         """``(query_id, doc_id, score)`` against the one-hot query of known terms."""
-        qtf, qn = onehot_query_counts(query_terms(queries), self.df)
-        dots = self.weights.join(qtf, "term").groupBy("query_id", "doc_id").agg(F.sum("weight").alias("dot"))
-        return dots.join(qn, "query_id").select(
-            "query_id", "doc_id", tw.safe_ratio(F.col("dot"), F.sqrt(F.col("qn").cast("double"))).alias("score")
-        )
+        vectors = onehot_query_vectors(query_terms(queries), self.df)
+        return sparse_cosine(self.weights, vectors, ["doc_id"], unit_length=True)
 
     def search(self, queries: DataFrame, k: int = 10) -> DataFrame:
         return top_k_with_fallback(self.scores(queries), queries, self.docs, k)
