@@ -92,3 +92,23 @@ def categories_of(products: DataFrame) -> DataFrame:
     paths = F.filter(F.col("categories"), lambda path: path.isNotNull())
     names = F.filter(F.flatten(paths), lambda name: name.isNotNull())
     return products.select("line_id", F.explode(F.array_distinct(names)).alias("category"))
+
+
+def helpfulness_by_product(reviews: DataFrame, key: str = "asin") -> DataFrame:
+    """Per product: reviews, helpful votes, total votes and the helpful share.
+
+    ``helpful`` holds ``[helpful votes, total votes]`` per review; missing
+    elements count as 0.  The share is null when a product has no votes.
+    """
+    helpful = F.coalesce(F.get(F.col("helpful"), 0), F.lit(0))
+    total = F.coalesce(F.get(F.col("helpful"), 1), F.lit(0))
+    sums = (
+        reviews.where(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(
+            F.count(F.lit(1)).alias("n_reviews"),
+            F.sum(helpful).cast("bigint").alias("helpful_votes"),
+            F.sum(total).cast("bigint").alias("total_votes"),
+        )
+    )
+    return sums.withColumn("helpful_share", F.try_divide(F.col("helpful_votes"), F.col("total_votes")))

@@ -194,3 +194,8 @@ def product_review_keywords(spark: SparkSession, folder: str, k: int = 10) -> Da
     index = ProductReviewIndex.from_tables(Tables(spark, folder))
     ranked = rv.top_k_per_group(index.weights.where(F.col("weight") > 0), ["doc_id"], [F.desc("weight"), F.asc("term")], k)
     return ranked.select(F.col("doc_id").alias("asin"), "rank", "term", "tf", "weight")
+
+
+def review_helpfulness_by_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Helpful and total votes of every product's reviews and the helpful share."""
+    return rv.helpfulness_by_product(Tables(spark, folder).reviews())
