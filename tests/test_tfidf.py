@@ -105,3 +105,12 @@ def test_term_count_map(spark, toy):
     got = {r.doc_id: r.counts for r in tw.term_count_map(tf, extra).collect()}
     assert got[2] == {"like": 1, "banana": 2, "milk": 1}
     assert got[4] == {}
+
+
+def test_sparse_vectors(spark, toy):
+    docs, w = toy
+    unit = tw.normalize_weights(w, ["doc_id"], "l2")
+    vocab = tw.vocabulary_index(w.select("term"))
+    got = {r.doc_id: r for r in tw.sparse_vectors(unit, vocab, docs).collect()}
+    assert got[3].size == 6 and got[3].indices == [2, 5]
+    assert got[3].values == pytest.approx([0.707107, 0.707107], abs=1e-6)

@@ -119,6 +119,25 @@ def term_count_map(tf: DataFrame, units: DataFrame, unit: str = "doc_id") -> Dat
     return units.select(unit).join(maps, unit, "left").select(unit, F.coalesce("counts", empty).alias("counts"))
 
 
+def sparse_vectors(weights: DataFrame, vocab: DataFrame, units: DataFrame) -> DataFrame:
+    """``(doc_id, size, indices, values)``: each unit's weights as a sparse vector in vocabulary order.
+
+    ``size`` is the vocabulary width; indices ascend.  A unit without terms
+    gets empty arrays.  Each row holds one unit's own terms only.
+    """
+    entries = (
+        weights.join(vocab, "term")
+        .groupBy("doc_id")
+        .agg(F.sort_array(F.collect_list(F.struct("term_idx", "weight"))).alias("_e"))
+    )
+    return units.select("doc_id").join(entries, "doc_id", "left").select(
+        "doc_id",
+        row_count(vocab).alias("size"),
+        F.coalesce(F.col("_e.term_idx"), F.array().cast("array<bigint>")).alias("indices"),
+        F.coalesce(F.col("_e.weight"), F.array().cast("array<double>")).alias("values"),
+    )
+
+
 @F.pandas_udf(T.ArrayType(T.DoubleType()))
 def _densify(idx: pd.Series, val: pd.Series, width: pd.Series) -> pd.Series:
     out = []

@@ -124,10 +124,9 @@ def word_count(spark: SparkSession, folder: str, output: str | None = None) -> D
 
 def word_count_files(spark: SparkSession, input_path: str, output: str) -> DataFrame:
     """Word count of text files read line by line; writes ``(word, n)`` part files."""
-    lines = spark.read.text(input_path).withColumnRenamed("value", "line")
     from verbarium.operators.wordcount import word_count as count_words
 
-    counts = count_words(lines)
+    counts = count_words(src.read_text_file_lines(spark, input_path))
     write_text_parts(word_count_lines(counts), output)
     return counts
 

@@ -282,7 +282,6 @@ def save_token_corpus(spark: SparkSession, folder: str, output: str | None = Non
     reloaded tokens are compared with the originals and any difference is an
     error.  Returns the reloaded corpus.
     """
-    from verbarium.functions.text import whitespace_terms
     from verbarium.operators.tokens import body_token_arrays, ordered_token_arrays
 
     tables = Tables(spark, folder)
@@ -290,10 +289,9 @@ def save_token_corpus(spark: SparkSession, folder: str, output: str | None = Non
     bodies = src.news_corpus(tables.news_files()).select("doc_id", body_text(F.col("text")).alias("body"))
     tokens = materialize(body_token_arrays(bodies, stop), "body-tokens")
     path = output or fresh_path(spark, "token-corpus")
-    tokens.select("doc_id", F.array_join("tokens", " ").alias("token_text")).write.mode("errorifexists").parquet(path)
+    src.write_token_corpus(tokens, path)
     saved = spark.read.parquet(path)
-    pieces = saved.select("doc_id", F.posexplode(whitespace_terms(F.col("token_text"))).alias("k", "term"))
-    reloaded = ordered_token_arrays(saved, pieces, stop).withColumnRenamed("tokens", "reloaded")
+    reloaded = ordered_token_arrays(saved, src.read_token_corpus(spark, path), stop).withColumnRenamed("tokens", "reloaded")
     bad = tokens.join(reloaded, "doc_id", "full_outer").where(
         F.col("tokens").isNull() | F.col("reloaded").isNull() | (F.col("tokens") != F.col("reloaded"))
     )

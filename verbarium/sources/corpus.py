@@ -45,3 +45,21 @@ def numbered_lines(docs: DataFrame) -> DataFrame:
 def lines_per_document(docs: DataFrame) -> DataFrame:
     """``(doc_id, n_lines)`` counted from the text, without exploding it."""
     return docs.select("doc_id", F.size(physical_lines(F.coalesce(F.col("text"), F.lit("")))).cast("bigint").alias("n_lines"))
+
+
+def read_text_file_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Text files read as one row per line: ``(line)``; line ends are not kept."""
+    return spark.read.text(path).select(F.col("value").alias("line"))
+
+
+def write_token_corpus(tokens: DataFrame, path: str) -> None:
+    """Save ``(doc_id, tokens)`` as a token corpus: one Parquet row per document, tokens joined by spaces."""
+    tokens.select("doc_id", F.array_join("tokens", " ").alias("token_text")).write.mode("errorifexists").parquet(path)
+
+
+def read_token_corpus(spark: SparkSession, path: str) -> DataFrame:
+    """Load a saved token corpus: ``(doc_id, k, term)`` for every whitespace-separated token."""
+    from verbarium.functions.text import whitespace_terms
+
+    saved = spark.read.parquet(path)
+    return saved.select("doc_id", F.posexplode(whitespace_terms(F.col("token_text"))).alias("k", "term"))
