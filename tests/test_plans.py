@@ -26,7 +26,10 @@ def test_search_stays_in_the_jvm(spark, folder):
 
 
 def test_ranking_is_a_bounded_top_k(spark, folder):
-    ranked = products.top_reviewed_products(spark, folder)
+    from verbarium.operators.reviews import top_reviewed_products
+
+    tables = Tables(spark, folder)
+    ranked = top_reviewed_products(products.priced_stats(tables.reviews(), tables.product_meta()), 10)
     assert "TakeOrderedAndProject" in plan_text(ranked)
 
 

@@ -34,8 +34,13 @@ def word_count(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 
 def text_word_count(texts: DataFrame, text_col: str) -> DataFrame:
-    """Word count over all texts of a column; null texts add nothing."""
-    return word_count(text_lines(texts, text_col))
+    """Word count over all texts of a column; null texts add nothing.
+
+    Texts read in fewer partitions than the cluster has cores are spread first.
+    """
+    from verbarium.session import spread
+
+    return word_count(text_lines(spread(texts.select(text_col)), text_col))
 
 
 def piece_lengths(texts: DataFrame, text_col: str) -> DataFrame:

@@ -17,7 +17,7 @@ from verbarium.operators import tfidf as tw
 from verbarium.operators.reviews import top_k_ranked
 from verbarium.operators.tokens import document_terms, document_tokens, line_tokens
 from verbarium.operators.wordcount import text_word_count
-from verbarium.session import materialize
+from verbarium.session import fresh_path, materialize
 from verbarium.sources import corpus as src
 from verbarium.sources.lists import query_terms, stopword_set, stopword_set_stripped, stopword_terms
 from verbarium.sources.sinks import word_count_lines, write_text_parts
@@ -113,12 +113,13 @@ def line_statistics(docs: DataFrame, stopwords: DataFrame, max_lines=None) -> Da
 def word_count(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Case-sensitive word count of every news file, empty pieces included.
 
-    With ``output`` the counts are also written there as ``(word, n)`` tuple
-    lines in text part files; an existing output folder is an error.
+    The counts are also written to ``output`` (a fresh folder under the shared
+    folder by default) as ``(word, n)`` tuple lines in text part files; an
+    existing output folder is an error.  The counts are stored once and both
+    the text and the returned table read the stored copy.
     """
-    counts = text_word_count(Tables(spark, folder).news_files(), "content")
-    if output is not None:
-        write_text_parts(word_count_lines(counts), output)
+    counts = materialize(text_word_count(Tables(spark, folder).news_files(), "content"), "word-count")
+    write_text_parts(word_count_lines(counts), output or fresh_path(spark, "word-count-text"))
     return counts
 
 

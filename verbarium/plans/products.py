@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from verbarium.functions.text import python_number_literal, python_str_literal
 from verbarium.operators import reviews as rv
-from verbarium.session import fresh_path
+from verbarium.session import fresh_path, materialize
 from verbarium.sources.products import (
     parse_product_records,
     priced_products,
@@ -53,7 +53,7 @@ def rank_products_files(spark: SparkSession, metadata_path: str, reviews_path: s
     meta = read_json_lines(spark, metadata_path)
     reviews = read_json_lines(spark, reviews_path, REVIEWS_SCHEMA)
     prices = meta.where(F.col("asin").isNotNull() & F.col("price").isNotNull()).select("asin", "price")
-    ranked = rv.top_reviewed_products(rv.join_stats_to_prices(rv.review_stats_by_product(reviews), prices), k)
+    ranked = materialize(rv.top_reviewed_products(rv.join_stats_to_prices(rv.review_stats_by_product(reviews), prices), k), "ranked")
     write_single_text_file(ranking_lines(ranked), output, ["rank"])
     return ranked
 
@@ -79,7 +79,7 @@ def top_reviewed_products(spark: SparkSession, folder: str, k: int = 10, output:
     folder by default) as one text file of tuple lines in rank order.
     """
     tables = Tables(spark, folder)
-    ranked = rv.top_reviewed_products(priced_stats(tables.reviews(), tables.product_meta()), k)
+    ranked = materialize(rv.top_reviewed_products(priced_stats(tables.reviews(), tables.product_meta()), k), "ranked")
     write_single_text_file(ranking_lines(ranked), output or fresh_path(spark, "ranking"), ["rank"])
     return ranked
 
@@ -156,10 +156,10 @@ class ProductReviewIndex:
     def __init__(self, reviews: DataFrame, stopwords: DataFrame):
         from verbarium.operators import tfidf as tw
         from verbarium.operators.tokens import document_terms
-        from verbarium.session import materialize
+        from verbarium.session import materialize, spread
 
-        texts = reviews.where(F.col("asin").isNotNull()).select(
-            F.col("asin").alias("doc_id"), F.col("review_text").alias("text")
+        texts = spread(
+            reviews.where(F.col("asin").isNotNull()).select(F.col("asin").alias("doc_id"), F.col("review_text").alias("text"))
         )
         self.products = reviews.where(F.col("asin").isNotNull()).select(F.col("asin").alias("doc_id")).distinct()
         self.n_docs = tw.row_count(self.products)

@@ -11,12 +11,19 @@ from verbarium.functions.text import physical_lines
 def news_corpus(news_files: DataFrame, spread: bool = True) -> DataFrame:
     """``(doc_id, text)`` with ``doc_id`` the file name.
 
-    With ``spread`` the documents are hash-partitioned by ``doc_id`` once, so
-    tokenising runs in parallel and every later per-document aggregate
-    (term counts, line counts, line statistics) needs no further shuffle.
+    With ``spread`` the documents are hash-partitioned by ``doc_id`` once, into
+    the session's number of shuffle partitions, so tokenising runs in
+    parallel and every later per-document aggregate (term counts, line counts,
+    line statistics) needs no further shuffle.  The count is explicit because
+    tokenising costs far more CPU than its bytes suggest, and adaptive
+    execution would otherwise merge small corpora into one task.
     """
     docs = news_files.select(F.col("file_name").alias("doc_id"), F.col("content").alias("text"))
-    return docs.repartition("doc_id") if spread else docs
+    if not spread:
+        return docs
+    from verbarium.session import shuffle_partitions
+
+    return docs.repartition(shuffle_partitions(docs.sparkSession), "doc_id")
 
 
 def read_document_folder(spark: SparkSession, folder: str) -> DataFrame:
