@@ -46,6 +46,7 @@ def test_rank_products_files(spark, scratch):
 
 
 def test_search_files(spark, scratch):
+    # Made-up news files, stopwords and query for the test.
     corpus = os.path.join(scratch, "corpus")
     os.makedirs(corpus)
     write(os.path.join(corpus, "1.txt"), "excerpt  banana\r\nbanana milk\r\ncomment  x\r\n")

@@ -13,6 +13,8 @@ from verbarium.sources.products import parse_product_records, read_json_lines, s
 from verbarium.sources.reviews import split_reviews
 from verbarium.sources.sinks import write_single_text_file
 
+# Made-up reviews and metadata lines for the test; several lines are broken on purpose
+# (a None literal, a \x escape, a cut-short line, a blank line, a numeric asin).
 REVIEWS = [("A", 5.0)] * 4 + [("0012", 5.0), ("0012", 4.0), ("0012", 3.0), ("B", 1.0), ("B", 2.0)]
 REVIEWS += [("C", 4.0), ("C", None), ("D", 3.0), ("E", 5.0), (None, 5.0)]
 RECORDS = [
@@ -76,6 +78,7 @@ def test_ranking_text_file(spark, inputs, scratch):
 
 def test_json_lines_gzip(spark, scratch):
     path = os.path.join(scratch, "meta.json.gz")
+    # Made-up metadata for the test, with one line that is deliberately not JSON.
     with gzip.open(path, "wt") as f:
         f.write("{'asin': 'X', 'price': 3}\n{\"asin\": \"Y\"}\nnot json\n")
     rows = read_json_lines(spark, path).collect()
