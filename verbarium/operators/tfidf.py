@@ -87,15 +87,18 @@ def ordered_index(values: DataFrame, column: str, name: str) -> DataFrame:
     Values must be distinct.  Rows are range-partitioned and sorted, each
     partition numbers its rows locally, and a table of per-partition counts
     (one row per partition, hence small) supplies each partition's offset.
-    No step moves all rows into one task.
+    No step moves all rows into one task.  The locally numbered rows are
+    stored once in the shared folder, so the counts and the numbering always
+    come from the same partitioning, whatever is recomputed later.
     """
-    spark = values.sparkSession
-    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
-        values.repartitionByRange(n_parts, column)
+    from verbarium.session import materialize, shuffle_partitions
+
+    ranged = materialize(
+        values.repartitionByRange(shuffle_partitions(values.sparkSession), column)
         .sortWithinPartitions(column)
         .withColumn("_mid", F.monotonically_increasing_id())
-        .withColumn("_part", F.shiftright("_mid", 33))
+        .withColumn("_part", F.shiftright("_mid", 33)),
+        "ordered",
     )
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
