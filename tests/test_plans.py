@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from verbarium.plans import corpus, products, search
+from verbarium.plans import products, search
 from verbarium.plans.corpus import CorpusStats
 from verbarium.sources.tables import Tables
 

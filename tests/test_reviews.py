@@ -5,7 +5,6 @@ import gzip
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from verbarium.operators import reviews as rv
 from verbarium.plans.products import priced_stats, ranking_lines

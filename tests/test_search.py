@@ -3,7 +3,6 @@
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from verbarium.operators.scoring import best_line, top_k_with_fallback
 from verbarium.plans.search import line_scores
