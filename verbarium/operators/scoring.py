@@ -3,7 +3,7 @@
 ``score = sum over query terms q of w(unit, q) / (sqrt(|Q|) * |unit|)``.
 The dot product only needs the units' weights for query terms, so it is a
 join of the (small) query-vector table to the weights on ``term``; the vector
-length needs all of a unit's weights and is a window sum over the unit.  Units that share
+length needs all of a unit's weights and is a grouped sum.  Units that share
 no term with a query score 0 and are never materialised, except where a
 result asks for every (query, unit) pair.
 """
@@ -47,30 +47,45 @@ def sparse_cosine(
 
     ``queries`` is a query-vector table ``(query_id, term, qtf, qn)``;
     ``pairs`` names extra columns of it that must also match the weights
-    (for line scoring, the document each query is restricted to).  Each
-    unit's vector length is a window over its weights, so the dot product,
-    the length and the query size come out of one aggregation.  With
-    ``unit_length`` the weights are already unit length and are not divided
-    again.
+    (for line scoring, the document each query is restricted to).  The dot
+    product and the query size come out of one aggregation over the matching
+    weights; vector lengths are a hash aggregate over all weights (one row
+    per unit and task before the shuffle) joined to the scored units only.
+    With ``unit_length`` the weights are already unit length and are not
+    divided again.
     """
-    if unit_length:
-        sized = weights.withColumn("_norm2", F.lit(1.0))
-    else:
-        sized = weights.withColumn(
-            "_norm2", F.sum(F.col("weight") * F.col("weight")).over(Window.partitionBy(*unit))
-        )
     keys = ["term"] + (pairs or [])
     dots = (
-        sized.join(queries, keys)
+        weights.join(queries, keys)
         .groupBy("query_id", *unit)
-        .agg(
-            F.sum(F.col("weight") * F.col("qtf")).alias("_dot"),
-            F.max("_norm2").alias("_norm2"),
-            F.max("qn").alias("_qn"),
-        )
+        .agg(F.sum(F.col("weight") * F.col("qtf")).alias("_dot"), F.max("qn").alias("_qn"))
+    )
+    if unit_length:
+        scored = dots.withColumn("_norm2", F.lit(1.0))
+    else:
+        norms = weights.groupBy(*unit).agg(F.sum(F.col("weight") * F.col("weight")).alias("_norm2"))
+        scored = dots.join(norms, unit)
+    score = safe_ratio(F.col("_dot"), F.sqrt(F.col("_qn").cast("double")) * F.sqrt("_norm2"))
+    return scored.select("query_id", *unit, score.alias("score"))
+
+
+def index_cosine(tf: DataFrame, idf: DataFrame, queries: DataFrame, unit: list[str]) -> DataFrame:
+    """``(query_id, *unit, score)`` from a term table ``tf`` and an IDF table.
+
+    Scores equal :func:`sparse_cosine` over ``tfidf_weights(tf, idf)``, but
+    the dot product joins the small query table to the term table first, so
+    only the query terms meet the IDF table.  The full weight table is built
+    once, for the vector lengths.
+    """
+    from verbarium.operators.tfidf import log_tf, tfidf_weights
+
+    matched = tf.join(queries, "term").join(idf.select("term", "idf"), "term")
+    dots = matched.groupBy("query_id", *unit).agg(
+        F.sum(log_tf(F.col("tf")) * F.col("idf") * F.col("qtf")).alias("_dot"), F.max("qn").alias("_qn")
     )
+    norms = tfidf_weights(tf, idf).groupBy(*unit).agg(F.sum(F.col("weight") * F.col("weight")).alias("_norm2"))
     score = safe_ratio(F.col("_dot"), F.sqrt(F.col("_qn").cast("double")) * F.sqrt("_norm2"))
-    return dots.select("query_id", *unit, score.alias("score"))
+    return dots.join(norms, unit).select("query_id", *unit, score.alias("score"))
 
 
 def full_score_grid(scores: DataFrame, queries: DataFrame, units: DataFrame, unit: list[str]) -> DataFrame:

@@ -178,13 +178,13 @@ class ProductReviewIndex:
 
 def product_review_search(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """Ten best products per query by cosine over the text of all their reviews."""
-    from verbarium.operators.scoring import query_vectors, sparse_cosine, top_k_with_fallback
+    from verbarium.operators.scoring import index_cosine, query_vectors, top_k_with_fallback
     from verbarium.sources.lists import query_terms
 
     tables = Tables(spark, folder)
     index = ProductReviewIndex.from_tables(tables)
     queries = tables.search_queries()
-    scores = sparse_cosine(index.weights, query_vectors(query_terms(queries)), ["doc_id"])
+    scores = index_cosine(index.tf, index.idf, query_vectors(query_terms(queries)), ["doc_id"])
     top = top_k_with_fallback(scores, queries, index.products, k)
     return top.select("query_id", "rank", F.col("doc_id").alias("asin"), "score")
 

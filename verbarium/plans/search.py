@@ -22,6 +22,7 @@ from verbarium.operators.reviews import top_k_per_group
 from verbarium.operators.scoring import (
     best_line,
     full_score_grid,
+    index_cosine,
     onehot_query_vectors,
     query_vectors,
     sparse_cosine,
@@ -44,7 +45,7 @@ def first_query(queries: DataFrame) -> DataFrame:
 
 def document_scores(stats: CorpusStats, queries: DataFrame) -> DataFrame:
     """``(query_id, doc_id, score)`` in list mode, for documents sharing a query term."""
-    return sparse_cosine(stats.weights, query_vectors(query_terms(queries)), ["doc_id"])
+    return index_cosine(stats.tf, stats.idf, query_vectors(query_terms(queries)), ["doc_id"])
 
 
 def line_scores(docs: DataFrame, stopwords: DataFrame, queries: DataFrame, pairs: DataFrame, max_lines=None) -> DataFrame:
@@ -148,7 +149,7 @@ def cosine_onehot_relevance(spark: SparkSession, folder: str) -> DataFrame:
     tables = Tables(spark, folder)
     stats = CorpusStats.from_tables(tables)
     queries = tables.search_queries()
-    scores = sparse_cosine(stats.weights, onehot_query_vectors(query_terms(queries), stats.df), ["doc_id"])
+    scores = index_cosine(stats.tf, stats.idf, onehot_query_vectors(query_terms(queries), stats.df), ["doc_id"])
     return full_score_grid(scores, queries, stats.docs, ["doc_id"])
 
 
