@@ -223,8 +223,10 @@ class BodyVectors:
 
     def scores(self, queries: DataFrame) -> DataFrame:
         """``(query_id, doc_id, score)`` against the one-hot query of known terms."""
+        # Summing unit weights equals dividing the raw dot product by the
+        # vector length, so the scorer works from the term and IDF tables.
         vectors = onehot_query_vectors(query_terms(queries), self.df)
-        return sparse_cosine(self.weights, vectors, ["doc_id"], unit_length=True)
+        return index_cosine(self.tf, self.idf, vectors, ["doc_id"])
 
     def search(self, queries: DataFrame, k: int = 10) -> DataFrame:
         return top_k_with_fallback(self.scores(queries), queries, self.docs, k)
