@@ -91,10 +91,10 @@ def ordered_index(values: DataFrame, column: str, name: str) -> DataFrame:
     stored once in the shared folder, so the counts and the numbering always
     come from the same partitioning, whatever is recomputed later.
     """
-    from verbarium.session import materialize, shuffle_partitions
+    from verbarium.session import materialize, target_partitions
 
     ranged = materialize(
-        values.repartitionByRange(shuffle_partitions(values.sparkSession), column)
+        values.repartitionByRange(target_partitions(values.sparkSession), column)
         .sortWithinPartitions(column)
         .withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright("_mid", 33)),

@@ -63,9 +63,15 @@ def materialize(df, name: str = "stage"):
     return spark.read.parquet(path)
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's configured number of shuffle partitions."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def target_partitions(spark: SparkSession) -> int:
+    """Partitions for an explicit repartition: the shuffle setting, at least one per core.
+
+    Used where adaptive execution must not merge partitions by size, such as
+    before CPU-heavy tokenising; on a cluster the shuffle setting should be
+    sized for the data.
+    """
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, spark.sparkContext.defaultParallelism)
 
 
 def spread(df, *keys):

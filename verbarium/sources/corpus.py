@@ -12,7 +12,7 @@ def news_corpus(news_files: DataFrame, spread: bool = True) -> DataFrame:
     """``(doc_id, text)`` with ``doc_id`` the file name.
 
     With ``spread`` the documents are hash-partitioned by ``doc_id`` once, into
-    the session's number of shuffle partitions, so tokenising runs in
+    the shuffle setting's number of partitions (at least one per core), so tokenising runs in
     parallel and every later per-document aggregate (term counts, line counts,
     line statistics) needs no further shuffle.  The count is explicit because
     tokenising costs far more CPU than its bytes suggest, and adaptive
@@ -21,9 +21,9 @@ def news_corpus(news_files: DataFrame, spread: bool = True) -> DataFrame:
     docs = news_files.select(F.col("file_name").alias("doc_id"), F.col("content").alias("text"))
     if not spread:
         return docs
-    from verbarium.session import shuffle_partitions
+    from verbarium.session import target_partitions
 
-    return docs.repartition(shuffle_partitions(docs.sparkSession), "doc_id")
+    return docs.repartition(target_partitions(docs.sparkSession), "doc_id")
 
 
 def read_document_folder(spark: SparkSession, folder: str) -> DataFrame:

@@ -42,10 +42,10 @@ def write_text_file_per_group(lines: DataFrame, path: str, group: str, order: li
 
     Each group's rows go to one task, so use this for groups of bounded size.
     """
-    from verbarium.session import shuffle_partitions
+    from verbarium.session import target_partitions
 
     (
-        lines.repartition(shuffle_partitions(lines.sparkSession), group)
+        lines.repartition(target_partitions(lines.sparkSession), group)
         .sortWithinPartitions(group, *order)
         .select(group, column)
         .write.mode("errorifexists")
