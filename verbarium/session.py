@@ -60,7 +60,7 @@ def materialize(df, name: str = "stage"):
     spark = df.sparkSession
     path = fresh_path(spark, name)
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def target_partitions(spark: SparkSession) -> int:
