@@ -26,7 +26,7 @@ RULES = (
     ("mean_word_chars", 2, 20),
     ("symbols_per_word", None, 0.1),
     ("stop_words_per_word", 0.02, None),
-    ("dup_lines_per_line", None, 0.3),
+    ("dup_lines_per_line", None, 0.5),
 )
 
 
