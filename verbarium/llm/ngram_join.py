@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +26,8 @@ from verbarium.session import materialize
 #: Buckets of the table that ranks n-grams by frequency; 4 MB at any corpus size.
 FREQUENCY_BUCKETS = 1 << 20
 BLOCK = 1 << 16
+#: Bits of the filter for prefix n-grams that occur twice; 16 MB at any corpus size.
+SHARED_BITS = 1 << 27
 PARITY_WORDS = 4
 
 
@@ -101,6 +104,29 @@ def signatures(docs: DataFrame, n: int, percent: int) -> DataFrame:
     return docs.select("id", "text").mapInArrow(sign, "id long, size long, same binary, parity array<long>, prefix array<long>")
 
 
+def shared_prefixes(signed: DataFrame) -> DataFrame:
+    """``gram, id, size, at``: the prefix entries whose n-gram probably occurs in another prefix.
+
+    Most prefix n-grams occur once.  They are counted as bare hashes and filtered
+    out before ids and positions are shuffled; those that slip through match nothing later.
+    """
+    twice = signed.select(F.explode("prefix").alias("gram")).groupBy("gram").count().where("count > 1")
+    known = signed.sparkSession.sparkContext.broadcast(hash_filter(twice, "gram", SHARED_BITS))
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            prefix = batch.column("prefix")
+            grams, of = prefix.flatten(), pc.list_parent_indices(prefix).to_numpy()
+            at = np.arange(len(of)) - np.searchsorted(of, of)
+            keep = np.flatnonzero(may_contain(known.value, grams.to_numpy()))
+            yield pa.RecordBatch.from_arrays(
+                [grams.take(pa.array(keep)), batch.column("id").take(pa.array(of[keep])), batch.column("size").take(pa.array(of[keep])), pa.array(at[keep], pa.int32())],
+                ["gram", "id", "size", "at"],
+            )
+
+    return signed.select("id", "size", "prefix").mapInArrow(spread, "gram long, id long, size long, at int")
+
+
 def _least_overlap(percent: int) -> Column:
     """The smallest intersection of linked sets of ``size_a`` and ``size_b``."""
     return F.ceil(F.lit(percent) * (F.col("size_a") + F.col("size_b")) / F.lit(100 + percent) - F.lit(1e-9))
@@ -156,10 +182,10 @@ def similar_text_classes(docs: DataFrame, n: int = 5, percent: int = 80) -> Data
 
     ``size`` counts the distinct n-grams, ``component`` is the smallest id that
     links reach.  Equal sets are joined as one, so copies make no pairs.
-    Links are sought in two steps.  First, every document is compared with one document of
-    each of its prefix n-grams: the one with the fewest rarer n-grams, which is
-    the likeliest original of a group of near copies.  That takes one pair per
-    prefix entry and connects most groups.  Then every remaining pair of documents that share
+    Links are sought in two steps.  Of the documents with one prefix n-gram, the one with the fewest
+    rarer n-grams is the likeliest original of a group of near copies.  First, every document is
+    compared with the original that it shares most prefix n-grams with.  That takes one pair per
+    document and connects most groups.  Then every remaining pair of documents that share
     a prefix n-gram and aren't connected yet is checked, so no link
     between components is missed.
 
@@ -169,24 +195,24 @@ def similar_text_classes(docs: DataFrame, n: int = 5, percent: int = 80) -> Data
     signed = materialize(signatures(docs, n, percent), "signatures")
     named = signed.where((F.col("size") > 0) & F.col("id").isNotNull())
     first = named.groupBy("same").agg(F.min("id").alias("first"))
-    distinct = named.join(first.select(F.col("first").alias("id")), "id", "left_semi").dropDuplicates(["id", "same"])
 
-    entries = distinct.select("id", "size", F.posexplode("prefix").alias("at", "gram"))
+    # One document stands for all with its set; by now few columns and rows are left to shuffle.
+    entries = materialize(shared_prefixes(named).join(first.select(F.col("first").alias("id")), "id", "left_semi"), "prefixes")
     hubs = entries.groupBy("gram").agg(F.min(F.struct("at", "id", "size")).alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
-    shared = materialize(entries.join(hubs, "gram"), "prefixes")
+    shared = materialize(entries.join(hubs, "gram"), "shared")
 
     near_hub = shared.where(F.col("id") != F.col("hub.id")).select(
         F.col("id").alias("a"), F.col("hub.id").alias("b"), F.col("size").alias("size_a"), F.col("hub.size").alias("size_b"), F.col("at").alias("at_a"), F.col("hub.at").alias("at_b")
     )
-    parities = distinct.select("id", "parity")
+    likeliest = near_hub.where(_may_link(percent)).groupBy("a", "b").count().groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
 
     def candidates(found: DataFrame) -> DataFrame:
         """Each pair once, without those that the suffix filter rules out."""
         once = found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        of_a, of_b = (distinct.select(F.col("id").alias(x), F.col("size").alias(f"size_{x}"), F.col("parity").alias(f"parity_{x}")) for x in "ab")
+        of_a, of_b = (named.select(F.col("id").alias(x), F.col("size").alias(f"size_{x}"), F.col("parity").alias(f"parity_{x}")) for x in "ab")
         return once.join(of_a, "a").join(of_b, "b").where(_rest_may_match(percent)).select("a", "b")
 
-    links = materialize(verified(docs, candidates(near_hub.where(_may_link(percent))), n, percent), "links")
+    links = materialize(verified(docs, candidates(likeliest), n, percent), "links")
     known = connected_components(links)
 
     placed = shared.select("gram", "id", "size", "at").join(known.withColumnRenamed("node", "id"), "id", "left")

@@ -78,10 +78,10 @@ def hash_filter(values: DataFrame, column: str, bits: int = 1 << 23) -> np.ndarr
     words = (
         values.groupBy((bucket / 64).cast("int").alias("word"))
         .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (bucket % 64).cast("int"))).alias("mask"))
-        .toPandas()
+        .toArrow()
     )
     table = np.zeros(bits // 64, np.int64)
-    table[words["word"].to_numpy(np.int64)] = words["mask"].to_numpy(np.int64)
+    table[words["word"].to_numpy()] = words["mask"].to_numpy()
     return table.view(np.uint64)
 
 
