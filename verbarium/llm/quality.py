@@ -75,7 +75,6 @@ def text_measures(text: Column) -> Column:
     ``n_stop_words``.  A null text counts as an empty one: all counts are 0.
     """
     text = F.coalesce(text, F.lit(""))
-    stop = F.array(*(F.lit(w) for w in sorted({*STOP_WORDS})))
     lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(BLANKS)) != "")
 
     def measures(words: Column, lines: Column) -> Column:
@@ -86,7 +85,7 @@ def text_measures(text: Column) -> Column:
             F.size(lines).cast("long").alias("n_lines"),
             (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
             _repeated_words(words).cast("long").alias("n_repeat_words"),
-            F.size(F.filter(words, lambda w: F.array_contains(stop, w))).cast("long").alias("n_stop_words"),
+            F.size(F.filter(words, lambda w: w.isin(*STOP_WORDS))).cast("long").alias("n_stop_words"),
         )
 
     return bind(_words(text), lambda words: bind(lines, lambda lines: measures(words, lines)))
