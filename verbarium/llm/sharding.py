@@ -19,7 +19,7 @@ def category(value: Column) -> Column:
 
 def tree_depth(total_bytes: int, leaf_bytes: int) -> int:
     """Halvings after which no leaf holds much more than ``leaf_bytes``."""
-    return max(0, (-(-total_bytes // max(1, leaf_bytes)) - 1).bit_length())
+    return (max(1, -(-total_bytes // leaf_bytes)) - 1).bit_length()
 
 
 def _on_axis() -> Column:
