@@ -15,6 +15,7 @@ from verbarium.llm.decontamination import contamination
 from verbarium.llm.line_dedup import drop_shared_lines
 from verbarium.llm.ngram_join import similar_text_classes
 from verbarium.llm.quality import judge_quality
+from verbarium.llm.texts import without_ids
 from verbarium.session import materialize
 
 
@@ -35,14 +36,14 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group that shares 80 % of its 5-word runs."""
     classes = similar_text_classes(docs.select(F.col("doc_id").alias("id"), "text"), n=5, percent=80)
-    copies = classes.where("id != component").select(F.col("id").alias("doc_id"))
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    copies = materialize(classes.where("id != component").select(F.col("id").alias("doc_id")), "copies")
+    return without_ids(docs, copies).select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold 10 consecutive words of a benchmark item."""
     found = contamination(docs, queries.benchmark_items(spark, sf_dir)).where("n_hit > 0")
-    return docs.join(found.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    return without_ids(docs, materialize(found.select("doc_id"), "contaminated")).select(*docs.columns)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

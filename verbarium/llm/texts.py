@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
@@ -89,3 +90,19 @@ def may_contain(table: np.ndarray, values: np.ndarray) -> np.ndarray:
     """For each 64-bit hash, whether its bucket's bit is set in ``table``."""
     bucket = np.mod(values.view(np.int64), np.int64(len(table) * 64)).view(np.uint64)
     return (table[bucket >> np.uint64(6)] >> (bucket & np.uint64(63))) & np.uint64(1) != 0
+
+
+def without_ids(docs: DataFrame, dropped: DataFrame, bits: int = 1 << 27) -> DataFrame:
+    """Rows of ``docs`` whose ``doc_id`` isn't in ``dropped`` (``doc_id``); null ids stay.
+
+    A fixed-size filter tells for most rows that they stay, so their texts aren't
+    shuffled.  Only the others meet ``dropped`` in a join.
+    """
+    table = docs.sparkSession.sparkContext.broadcast(hash_filter(dropped.select(F.xxhash64("doc_id").alias("h")), "h", bits))
+
+    @F.pandas_udf("boolean")
+    def may_go(ids: pd.Series) -> pd.Series:
+        return pd.Series(may_contain(table.value, ids.to_numpy()))
+
+    unsure = may_go(F.xxhash64("doc_id"))
+    return docs.where(~unsure).unionByName(docs.where(unsure).join(dropped, "doc_id", "left_anti"))
