@@ -35,9 +35,9 @@ def loose_json(text):
                 d = text[j]
                 if d == "\\":
                     e = text[j + 1 : j + 2]
-                    if e not in ('"', "\\", "/", "b", "f", "n", "r", "t", "u", "'"):
+                    if e not in ('"', "\\", "/", "b", "f", "n", "r", "t", "u"):
                         raise ValueError("bad escape")
-                    buf.append('\\"' if e == "'" else "\\" + e)
+                    buf.append("\\" + e)
                     j += 2
                     continue
                 if d == c:

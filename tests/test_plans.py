@@ -44,3 +44,11 @@ def test_scan_prunes_columns(spark, folder):
     stats = products.review_stats_by_product(spark, folder)
     text = plan_text(stats)
     assert "ReadSchema: struct<asin:string,overall:double>" in text
+
+
+@pytest.mark.parametrize("job", ["term_frequency", "word_count"])
+def test_raw_text_is_not_shuffled(spark, folder, job):
+    from verbarium.plans import corpus
+
+    text = plan_text(CorpusStats.from_tables(Tables(spark, folder)).terms) if job == "term_frequency" else plan_text(corpus.word_count(spark, folder))
+    assert "REPARTITION" not in text

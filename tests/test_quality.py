@@ -5,17 +5,18 @@ import os
 
 from pyspark.sql import functions as F
 
-from verbarium.plans.reviews_quality import DAY, TRAIN_BEFORE, late_arrivals, rating_from_text_model
+from verbarium.plans import reviews_quality
+from verbarium.plans.reviews_quality import DAY, TRAIN_BEFORE, in_arrival_order, late_arrivals, rating_from_text_model
 from verbarium.plans.similarity import document_clusters
 
 
-def test_late_arrivals_across_partitions(spark):
+def test_late_arrivals_across_blocks(spark, monkeypatch):
     days = [10, 20, 5, 30, 29, 1, 31, 2]
     rows = [(f"r{i}", "P", float(d * DAY)) for i, d in enumerate(days)]
+    monkeypatch.setattr(reviews_quality, "BLOCK", 3)
     df = spark.createDataFrame(rows, "reviewer_id string, asin string, unix_review_time double")
     df = df.withColumn("unix_review_time", F.col("unix_review_time").cast("bigint"))
-    assert df.rdd.getNumPartitions() > 1
-    got = {r.reviewer_id: r.days_late for r in late_arrivals(df, 10.0).collect()}
+    got = {r.reviewer_id: r.days_late for r in late_arrivals(df, "reviewer_id", 10.0).collect()}
     # Newest seen before each row: -, 10, 20, 20, 30, 30, 30, 31.
     assert got == {"r2": 15.0, "r5": 29.0, "r7": 29.0}
 
@@ -46,3 +47,20 @@ def test_clusters_cover_every_file(spark, data_dir):
         by_content[r.content].add(clusters[r.file_name])
     # Files with identical content have identical vectors and share a cluster.
     assert all(len(c) == 1 for c in by_content.values())
+
+
+def test_a_small_older_file_arrives_first(spark, scratch):
+    rows = lambda n, day: spark.range(n).select(F.lit("r").alias("reviewer_id"), F.lit(day * DAY).cast("long").alias("unix_review_time")).coalesce(1)
+    rows(3, 10).write.parquet(f"{scratch}/in")
+    for file in os.listdir(f"{scratch}/in"):
+        os.utime(f"{scratch}/in/{file}", (1, 1))
+    rows(50_000, 500).write.mode("append").parquet(f"{scratch}/in")
+    assert late_arrivals(in_arrival_order(spark.read.parquet(f"{scratch}/in")), "delivered").isEmpty()
+
+
+def test_files_of_common_terms_only_form_no_cluster(spark, scratch):
+    files = [(f"{k}.txt", "excerpt  x\ntext     harbour lantern" + " rope" * (k % 2) + " gull" * (k % 3) + "\ncomment  y") for k in range(9)]
+    spark.createDataFrame(files, "file_name string, content string").withColumn("modified_at", F.current_timestamp()).write.parquet(f"{scratch}/news_files.parquet")
+    spark.createDataFrame([("default", "the")], "list_name string, line string").write.parquet(f"{scratch}/stop_terms.parquet")
+    found = {r.doc_id: r.cluster for r in document_clusters(spark, scratch, k=2).collect()}
+    assert len(found) == 9 and found["0.txt"] == found["6.txt"] == -1 and found["1.txt"] >= 0

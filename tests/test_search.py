@@ -8,7 +8,8 @@ from verbarium.operators.scoring import best_line, top_k_with_fallback
 from verbarium.plans.search import line_scores
 from verbarium.sources.corpus import numbered_lines
 
-TOY = "like banana cake\nlike banana banana milk\ngood night"
+# In the second line, "tar" and "gull" weigh log10(3) each and "rope" log10(1.5).
+TOY = "rope harbour\nrope tar gull\nlantern"
 
 
 def best(spark, text, query, max_lines=None):
@@ -23,11 +24,11 @@ def best(spark, text, query, max_lines=None):
 @pytest.mark.parametrize(
     "text, query, max_lines, expected",
     [
-        (TOY, "banana milk night", None, (1, 0.730975)),
-        (TOY, "night", None, (2, 0.707107)),
-        (TOY, "night", 2, (0, 0.0)),
-        ("banana milk", "milk", None, (0, 0.0)),
-        ("cake\n\nmilk", "milk", None, (2, 1.0)),
+        (TOY, "tar gull rope", None, (1, (2 * 0.477121 + 0.176091) / (3 * (2 * 0.477121**2 + 0.176091**2)) ** 0.5)),
+        (TOY, "lantern", None, (2, 1.0)),
+        (TOY, "lantern", 2, (0, 0.0)),
+        ("tar gull", "gull", None, (0, 0.0)),
+        ("rope\n\ntar", "tar", None, (2, 1.0)),
     ],
 )
 def test_best_line(spark, text, query, max_lines, expected):

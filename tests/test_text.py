@@ -12,17 +12,14 @@ def one(spark, expr, value):
 
 
 def test_word_count_keeps_empty_pieces(spark):
-    lines = [
-        "people are not as beautiful as they look, ",
-        "as they walk or as they talk. ",
-        "they are only as beautiful  as they love, ",
-        "as they care as they share.",
-    ]
-    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    df = spark.createDataFrame([("gulls, ropes and gulls. ",), ("",), (" Gulls -- tar",)], "line string")
     got = {r.word: r.n for r in word_count(df).collect()}
-    assert got["as"] == 8 and got["they"] == 7 and got[""] == 4
-    assert got["are"] == 2 and got["beautiful"] == 2
-    assert sum(got.values()) == 33 and len(got) == 15
+    assert got == {"gulls": 2, "ropes": 1, "and": 1, "Gulls": 1, "tar": 1, "": 3}
+
+
+def test_token_of_very_many_parts_stays_whole(spark):
+    token = "a-" * 100_000 + "a"
+    assert one(spark, search_tokens, f"x1 {token}.") == ["x1", token]
 
 
 def test_word_pieces_are_unicode_wide(spark):

@@ -1,4 +1,4 @@
-"""TF-IDF weighting and scoring on the three-document toy corpus."""
+"""TF-IDF weighting and scoring on three small documents, against the formulas in plain Python."""
 
 import math
 
@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from verbarium.operators import tfidf as tw
 from verbarium.operators.scoring import onehot_query_vectors, query_vectors, sparse_cosine
 
-TOY = [(1, ["like", "banana", "cake"]), (2, ["like", "banana", "banana", "milk"]), (3, ["good", "night"])]
+TOY = [(1, ["rope", "gull", "harbour", "gull"]), (2, ["tar", "rope", "tar", "tar"]), (3, ["harbour", "lantern"])]
+TERMS = sorted({t for _, tokens in TOY for t in tokens})
+WEIGHTS = {
+    (d, t): (1 + math.log10(tokens.count(t))) * math.log10(3 / sum(t in other for _, other in TOY)) for d, tokens in TOY for t in {*tokens}
+}
+SQUARES = {d: sum(w * w for (of, _), w in WEIGHTS.items() if of == d) for d, _ in TOY}
 
 
 @pytest.fixture()
@@ -25,22 +30,13 @@ def weights_of(df):
 
 
 def test_weights(toy):
-    _, w = toy
-    got = weights_of(w)
-    assert got[(1, "banana")] == pytest.approx(0.176091, abs=1e-6)
-    assert got[(2, "banana")] == pytest.approx(0.229100, abs=1e-6)
-    assert got[(3, "good")] == pytest.approx(0.477121, abs=1e-6)
+    assert weights_of(toy[1]) == pytest.approx(WEIGHTS)
 
 
 def test_normalisations(toy):
     _, w = toy
-    l2 = weights_of(tw.normalize_weights(w, ["doc_id"], "l2"))
-    ss = weights_of(tw.normalize_weights(w, ["doc_id"], "sumsq"))
-    assert l2[(1, "cake")] == pytest.approx(0.886510, abs=1e-6)
-    assert l2[(2, "milk")] == pytest.approx(0.855364, abs=1e-6)
-    assert ss[(1, "banana")] == pytest.approx(0.607922, abs=1e-6)
-    for doc in (1, 2, 3):
-        assert sum(v * v for (d, _), v in l2.items() if d == doc) == pytest.approx(1.0)
+    assert weights_of(tw.normalize_weights(w, ["doc_id"], "l2")) == pytest.approx({(d, t): x / SQUARES[d] ** 0.5 for (d, t), x in WEIGHTS.items()})
+    assert weights_of(tw.normalize_weights(w, ["doc_id"], "sumsq")) == pytest.approx({(d, t): x / SQUARES[d] for (d, t), x in WEIGHTS.items()})
 
 
 def scores(spark, w, query, mode):
@@ -53,24 +49,17 @@ def scores(spark, w, query, mode):
     return [got.get(d, 0.0) for d in (1, 2, 3)]
 
 
-@pytest.mark.parametrize(
-    "query, listed, onehot",
-    [
-        (["banana", "milk", "night"], [0.188900, 0.730975, 0.408248], [0.188900, 0.730975, 0.408248]),
-        (["milk", "zebra"], [0, 0.604834, 0], [0, 0.855364, 0]),
-        (["milk", "milk"], [0, 1.209668, 0], [0, 0.855364, 0]),
-        (["Milk"], [0, 0, 0], [0, 0, 0]),
-    ],
-)
-def test_query_modes(spark, toy, query, listed, onehot):
-    _, w = toy
-    assert scores(spark, w, query, "list") == pytest.approx(listed, abs=1e-6)
-    assert scores(spark, w, query, "onehot") == pytest.approx(onehot, abs=1e-6)
+@pytest.mark.parametrize("query", [["gull", "tar", "lantern"], ["tar", "zebra"], ["tar", "tar"], ["Tar"]])
+def test_query_modes(spark, toy, query):
+    known = {t for t in query if t in TERMS}
+    for mode, terms in (("list", query), ("onehot", known)):
+        expected = [sum(WEIGHTS.get((d, t), 0) for t in terms) / math.sqrt((len(terms) or 1) * SQUARES[d]) for d, _ in TOY]
+        assert scores(spark, toy[1], query, mode) == pytest.approx(expected)
 
 
 def test_scores_do_not_depend_on_normalisation(spark, toy):
     _, w = toy
-    q = ["banana", "milk", "night"]
+    q = ["gull", "tar", "lantern"]
     base = scores(spark, w, q, "list")
     for norm in ("l2", "sumsq"):
         assert scores(spark, tw.normalize_weights(w, ["doc_id"], norm), q, "list") == pytest.approx(base)
@@ -90,10 +79,9 @@ def test_dense_vectors(spark, toy):
     vocab = tw.vocabulary_index(w.select("term"))
     extra = docs.select("doc_id").unionByName(spark.createDataFrame([(4,)], "doc_id long"))
     got = {r.doc_id: r.vector for r in tw.dense_vectors(unit, vocab, extra).collect()}
-    assert all(len(v) == 6 for v in got.values())
-    assert got[4] == [0.0] * 6
-    # banana, cake, good, like, milk, night
-    assert got[3] == pytest.approx([0, 0, 0.707107, 0, 0, 0.707107], abs=1e-6)
+    assert all(len(v) == len(TERMS) for v in got.values())
+    assert got[4] == [0.0] * len(TERMS)
+    assert got[3] == pytest.approx([WEIGHTS.get((3, t), 0) / SQUARES[3] ** 0.5 for t in TERMS])
     assert math.fsum(x * x for x in got[1]) == pytest.approx(1.0)
 
 
@@ -103,7 +91,7 @@ def test_term_count_map(spark, toy):
     tf = tw.term_frequency(terms, ["doc_id"])
     extra = docs.select("doc_id").unionByName(spark.createDataFrame([(4,)], "doc_id long"))
     got = {r.doc_id: r.counts for r in tw.term_count_map(tf, extra).collect()}
-    assert got[2] == {"like": 1, "banana": 2, "milk": 1}
+    assert got[2] == {"tar": 3, "rope": 1}
     assert got[4] == {}
 
 
@@ -112,5 +100,5 @@ def test_sparse_vectors(spark, toy):
     unit = tw.normalize_weights(w, ["doc_id"], "l2")
     vocab = tw.vocabulary_index(w.select("term"))
     got = {r.doc_id: r for r in tw.sparse_vectors(unit, vocab, docs).collect()}
-    assert got[3].size == 6 and got[3].indices == [2, 5]
-    assert got[3].values == pytest.approx([0.707107, 0.707107], abs=1e-6)
+    assert got[3].size == len(TERMS) and [TERMS[k] for k in got[3].indices] == ["harbour", "lantern"]
+    assert got[3].values == pytest.approx([WEIGHTS[3, t] / SQUARES[3] ** 0.5 for t in ("harbour", "lantern")])

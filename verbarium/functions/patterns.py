@@ -1,8 +1,7 @@
 """Regular expressions shared by every text job.
 
 All patterns are written for Java's regex engine (Spark's ``rlike``, ``split``,
-``regexp_*``) and avoid look-around, so the same text also runs on RE2-based
-engines.  ``\\w`` and ``\\W`` are never used: Java's default classes are
+``regexp_*``).  ``\\w`` and ``\\W`` are never used: Java's default classes are
 ASCII-only, while the word rules here are Unicode-wide.
 """
 
@@ -17,8 +16,9 @@ WORD_RUN = r"[\p{L}\p{N}_]+"
 
 # A search token: a word run, optionally joined to more word runs by one of
 # - . / and to digit-led runs by , or :, so "well-known", "1.3", "1,200" and
-# "9:30" stay one token.
-TOKEN = r"[\p{L}\p{N}_]+(?:[-./][\p{L}\p{N}_]+|[,:][0-9][\p{L}\p{N}_]*)*"
+# "9:30" stay one token.  The last repeat is possessive: it never gives text back,
+# so a token of very many parts needs no deep stack.
+TOKEN = r"[\p{L}\p{N}_]+(?:[-./][\p{L}\p{N}_]+|[,:][0-9][\p{L}\p{N}_]*)*+"
 
 # Characters deleted from body text: everything but word characters,
 # whitespace and the pipe sign.

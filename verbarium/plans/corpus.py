@@ -27,8 +27,7 @@ from verbarium.sources.tables import Tables
 class CorpusStats:
     """Search-term statistics of a news corpus with one stopword list.
 
-    Documents are partitioned by ``doc_id`` once; term counts, line counts and
-    line statistics are computed on that partitioning without more shuffles.
+    Texts are tokenised where they are read, and only their terms are shuffled.
     """
 
     def __init__(self, news_files: DataFrame, stopwords: DataFrame):
@@ -139,12 +138,12 @@ def review_word_count(spark: SparkSession, folder: str) -> DataFrame:
 
 def numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every physical line of every news file, numbered from 0."""
-    return src.numbered_lines(src.news_corpus(Tables(spark, folder).news_files(), spread=False))
+    return src.numbered_lines(src.news_corpus(Tables(spark, folder).news_files()))
 
 
 def lines_per_document(spark: SparkSession, folder: str) -> DataFrame:
     """Line count of every news file."""
-    return src.lines_per_document(src.news_corpus(Tables(spark, folder).news_files(), spread=False))
+    return src.lines_per_document(src.news_corpus(Tables(spark, folder).news_files()))
 
 
 def corpus_size(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,6 +16,7 @@ from verbarium.sources.products import (
     parse_product_records,
     priced_products,
     read_json_lines,
+    read_product_meta_json,
     split_product_records,
 )
 from verbarium.sources.reviews import split_reviews
@@ -50,9 +51,8 @@ def rank_products_files(spark: SparkSession, metadata_path: str, reviews_path: s
     ``k`` as tuple lines in rank order to ``output`` (which must not exist)
     and returns the ranked rows.
     """
-    meta = read_json_lines(spark, metadata_path)
     reviews = read_json_lines(spark, reviews_path, REVIEWS_SCHEMA)
-    prices = meta.where(F.col("asin").isNotNull() & F.col("price").isNotNull()).select("asin", "price")
+    prices = priced_products(read_product_meta_json(spark, metadata_path))
     ranked = materialize(rv.top_reviewed_products(rv.join_stats_to_prices(rv.review_stats_by_product(reviews), prices), k), "ranked")
     write_single_text_file(ranking_lines(ranked), output, ["rank"])
     return ranked
@@ -156,11 +156,8 @@ class ProductReviewIndex:
     def __init__(self, reviews: DataFrame, stopwords: DataFrame):
         from verbarium.operators import tfidf as tw
         from verbarium.operators.tokens import document_terms
-        from verbarium.session import materialize, spread
 
-        texts = spread(
-            reviews.where(F.col("asin").isNotNull()).select(F.col("asin").alias("doc_id"), F.col("review_text").alias("text"))
-        )
+        texts = reviews.where(F.col("asin").isNotNull()).select(F.col("asin").alias("doc_id"), F.col("review_text").alias("text"))
         self.products = reviews.where(F.col("asin").isNotNull()).select(F.col("asin").alias("doc_id")).distinct()
         self.n_docs = tw.row_count(self.products)
         terms = document_terms(texts.where(F.col("text").isNotNull()), stopwords)

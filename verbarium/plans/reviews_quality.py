@@ -6,34 +6,31 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from verbarium.functions.patterns import TOKEN
+from verbarium.operators.tfidf import ordered_index
 from verbarium.session import fresh_path
 from verbarium.sources.tables import Tables
 
 DAY = 86400
+BLOCK = 1_000_000  # reviews in one running maximum
 TRAIN_BEFORE = 1356998400  # 2013-01-01 00:00:00 UTC
 
 
-def late_arrivals(reviews: DataFrame, min_days: float = 30.0) -> DataFrame:
+def late_arrivals(reviews: DataFrame, order: str, min_days: float = 30.0) -> DataFrame:
     """Rows dated more than ``min_days`` before the newest review already delivered.
 
-    Arrival order is the order of the feed: rows are numbered as read, each
-    input partition keeps its running maximum of earlier review times, and
-    a small table of per-partition maxima (one row per partition) carries the
-    maximum of all earlier partitions.  Returns the late rows with
+    ``order`` names a column that sorts rows by arrival.  Rows are numbered in that order and cut into
+    blocks; each block keeps its running maximum of earlier review times, and
+    a small table of block maxima carries the maximum of all earlier blocks.  Returns the late rows with
     ``arrival`` (ordinal), ``newest_seen_time`` and ``days_late``.
     """
-    numbered = reviews.withColumn("arrival", F.monotonically_increasing_id()).withColumn(
-        "_part", F.shiftright("arrival", 33)
-    )
+    numbered = ordered_index(reviews, order, "arrival").withColumn("_part", F.floor(F.col("arrival") / BLOCK))
     part_max = numbered.groupBy("_part").agg(F.max("unix_review_time").alias("_pmax"))
     earlier = part_max.select(
         "_part",
         F.max("_pmax").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
     )
     in_part = Window.partitionBy("_part").orderBy("arrival").rowsBetween(Window.unboundedPreceding, -1)
-    seen = numbered.withColumn("_within", F.max("unix_review_time").over(in_part)).join(
-        F.broadcast(earlier), "_part"
-    )
+    seen = numbered.withColumn("_within", F.max("unix_review_time").over(in_part)).join(earlier, "_part")
     newest = F.greatest(F.col("_within"), F.col("_before"))
     late = seen.withColumn("newest_seen_time", newest).withColumn(
         "days_late", (F.col("newest_seen_time") - F.col("unix_review_time")) / F.lit(DAY)
@@ -41,9 +38,15 @@ def late_arrivals(reviews: DataFrame, min_days: float = 30.0) -> DataFrame:
     return late.where(F.col("days_late") > F.lit(min_days)).drop("_part", "_within", "_before")
 
 
+def in_arrival_order(reviews: DataFrame) -> DataFrame:
+    """Add ``delivered``: a file's modification time and name, and the row's place in it."""
+    source = F.col("_metadata")
+    return reviews.select("*", F.struct(source["file_modification_time"], source["file_path"], source["row_index"]).alias("delivered"))
+
+
 def late_review_report(spark: SparkSession, folder: str, min_days: float = 30.0) -> DataFrame:
     """Reviews delivered more than ``min_days`` after a newer review had been seen."""
-    late = late_arrivals(Tables(spark, folder).reviews(), min_days)
+    late = late_arrivals(in_arrival_order(Tables(spark, folder).reviews()), "delivered", min_days)
     return late.select("arrival", "reviewer_id", "asin", "unix_review_time", "newest_seen_time", "days_late")
 
 

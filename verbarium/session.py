@@ -72,17 +72,3 @@ def target_partitions(spark: SparkSession) -> int:
     """
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(configured, spark.sparkContext.defaultParallelism)
-
-
-def spread(df, *keys):
-    """Spread an input read in fewer partitions than the cluster has cores.
-
-    CPU-heavy per-row work (regex tokenising) on a small file would otherwise
-    run in one task.  Inputs already split into enough partitions are
-    returned unchanged, so large inputs pay no extra shuffle.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, *keys) if keys else df.repartition(cores)

@@ -8,22 +8,12 @@ from pyspark.sql import functions as F
 from verbarium.functions.text import physical_lines
 
 
-def news_corpus(news_files: DataFrame, spread: bool = True) -> DataFrame:
+def news_corpus(news_files: DataFrame) -> DataFrame:
     """``(doc_id, text)`` with ``doc_id`` the file name.
 
-    With ``spread`` the documents are hash-partitioned by ``doc_id`` once, into
-    the shuffle setting's number of partitions (at least one per core), so tokenising runs in
-    parallel and every later per-document aggregate (term counts, line counts,
-    line statistics) needs no further shuffle.  The count is explicit because
-    tokenising costs far more CPU than its bytes suggest, and adaptive
-    execution would otherwise merge small corpora into one task.
+    Texts are tokenised in the tasks that read them; only terms are shuffled.
     """
-    docs = news_files.select(F.col("file_name").alias("doc_id"), F.col("content").alias("text"))
-    if not spread:
-        return docs
-    from verbarium.session import target_partitions
-
-    return docs.repartition(target_partitions(docs.sparkSession), "doc_id")
+    return news_files.select(F.col("file_name").alias("doc_id"), F.col("content").alias("text"))
 
 
 def read_document_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,7 +27,9 @@ def read_document_folder(spark: SparkSession, folder: str) -> DataFrame:
     # The metadata column holds the URL-encoded name; a literal '+' must
     # survive the decoding.
     encoded = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-    return raw.select(F.url_decode(encoded).alias("doc_id"), F.col("value").alias("text"))
+    named = raw.select(F.url_decode(encoded).alias("doc_id"), F.col("value").alias("text"))
+    # Spark's own listing lets through names such as "_a=b.txt".
+    return named.where(~F.col("doc_id").startswith("_") & (F.col("text") != ""))
 
 
 def numbered_lines(docs: DataFrame) -> DataFrame:

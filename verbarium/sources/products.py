@@ -19,10 +19,13 @@ PRODUCT_RECORD_SCHEMA = (
     "related struct<also_bought: array<string>, also_viewed: array<string>, bought_together: array<string>>"
 )
 
-JSON_OPTIONS = {"allowSingleQuotes": "true", "mode": "PERMISSIVE"}
+JSON_OPTIONS = {"allowSingleQuotes": "true", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
 
-# The asin value must be written as a string, not as a number.
-_STRING_ASIN = r"""["']asin["']\s*:\s*["']"""
+# An escaped single quote, which JSON doesn't know.
+_QUOTE_ESCAPE = r"(?<!\\)(?:\\\\)*+\\'"
+
+# What a number, a literal, a list or an object leaves when it is read as a string.
+_NOT_A_STRING = r"^(?:[-+0-9.eE]+|true|false|[\[{].*)$"
 
 PRODUCT_COLUMNS = [
     "line_id",
@@ -41,9 +44,15 @@ PRODUCT_COLUMNS = [
 
 
 def _parsed(records: DataFrame, record_col: str) -> DataFrame:
-    parsed = F.from_json(F.col(record_col), PRODUCT_RECORD_SCHEMA, JSON_OPTIONS)
-    ok = parsed["asin"].isNotNull() & F.col(record_col).rlike(_STRING_ASIN)
-    return records.withColumn("_p", parsed).withColumn("_ok", F.coalesce(ok, F.lit(False)))
+    # The member after the record is only reached if the record is one complete value.
+    whole = F.concat(F.lit('{"record":'), F.col(record_col), F.lit(',"complete":1}'))
+    parsed = records.withColumn("_w", F.from_json(whole, f"record struct<{PRODUCT_RECORD_SCHEMA}>, complete int", JSON_OPTIONS))
+    asin = F.col("_w.record.asin")
+    # Such an asin is looked at again: under this schema only a string stays null.
+    other = F.from_json(whole, "record struct<asin: double>", JSON_OPTIONS)["record"]["asin"]
+    string = F.when(asin.rlike(_NOT_A_STRING), other.isNull() & ~asin.isin("true", "false") & ~asin.rlike(r"^[\[{]")).otherwise(True)
+    ok = (F.col("_w.complete") == 1) & asin.isNotNull() & ~F.col(record_col).rlike(_QUOTE_ESCAPE) & string
+    return parsed.withColumn("_p", F.col("_w.record")).withColumn("_ok", F.coalesce(ok, F.lit(False)))
 
 
 def _typed(parsed: DataFrame, id_col: str) -> DataFrame:
@@ -52,7 +61,7 @@ def _typed(parsed: DataFrame, id_col: str) -> DataFrame:
         F.col(id_col).alias("line_id"),
         p["asin"].alias("asin"),
         p["title"].alias("title"),
-        p["price"].alias("price"),
+        F.when(F.abs(p["price"]) < float("inf"), p["price"]).alias("price"),
         p["brand"].alias("brand"),
         p["description"].alias("description"),
         p["imUrl"].alias("im_url"),
