@@ -1,12 +1,14 @@
 """Best-line search on small documents and the fallback top-k against brute force."""
 
+import os
 import random
 
 import pytest
 
 from verbarium.operators.scoring import best_line, top_k_with_fallback
-from verbarium.plans.search import line_scores
+from verbarium.plans.search import BodyVectors, line_scores, save_token_corpus
 from verbarium.sources.corpus import numbered_lines
+from verbarium.sources.tables import Tables
 
 # In the second line, "tar" and "gull" weigh log10(3) each and "rope" log10(1.5).
 TOY = "rope harbour\nrope tar gull\nlantern"
@@ -55,3 +57,14 @@ def test_top_k_with_fallback_matches_full_ranking(spark):
         full.update({d: round(s, 6) for qq, d, s in rows if qq == q})
         ranked = sorted(full.items(), key=lambda kv: (-kv[1], kv[0]))[:10]
         assert [got[(q, r)] for r in range(1, 11)] == [(d, s) for d, s in ranked]
+
+
+def test_saved_token_corpus_is_searchable(spark, data_dir, scratch):
+    folder, path = os.path.join(data_dir, "sf0.001"), os.path.join(scratch, "tokens")
+    save_token_corpus(spark, folder, path)
+    tables = Tables(spark, folder)
+    fresh, saved = BodyVectors.from_tables(tables), BodyVectors.from_token_corpus(spark, path)
+    found = [sorted(map(tuple, v.search(tables.search_queries()).collect())) for v in (fresh, saved)]
+    assert found[0] == found[1]
+    weights = [{(r.doc_id, r.term, r.term_idx, r.tf): r.weight for r in v.vectors().collect()} for v in (fresh, saved)]
+    assert weights[0] == pytest.approx(weights[1])

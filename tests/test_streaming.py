@@ -1,11 +1,14 @@
 """Streaming jobs resume after a stop without losing or double-counting rows."""
 
 import os
+import shutil
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from verbarium.operators.reviews import review_stats_by_product
-from verbarium.streaming import jobs
+from verbarium.streaming import jobs, tables
 
 ROWS = [("r1", "P", 5.0, 100), ("r2", "P", 3.0, 50), ("r3", "Q", None, 10), ("r4", None, 1.0, 5), ("r2", "P", 3.0, 50)]
 
@@ -38,3 +41,29 @@ def test_monthly_windows_take_late_rows(spark, scratch):
     reviews(spark, [("b", "P", 2.0, 3 * day)]).write.parquet(source, mode="append")
     got = sorted((str(r.month), r.n_reviews, r.avg_rating) for r in jobs.windowed_review_counts(spark, source, work).collect())
     assert got == [("1970-01-01", 1, 2.0), ("1970-02-01", 1, 4.0)]
+
+
+def test_changelog_is_compacted(spark, scratch):
+    base = os.path.join(scratch, "log")
+    for batch in range(6):
+        changed = spark.createDataFrame([("all", batch), (f"only{batch}", batch), (None, batch)], "key string, n int")
+        tables.write_changes(changed, base, ["key"], batch, every=2)
+    want = {"all": 5, None: 5, **{f"only{b}": b for b in range(6)}}
+    assert {r.key: r.n for r in tables.latest_by_key(spark, base, ["key"], every=2).collect()} == want
+    assert tables.read_batch(spark, base, 4).count() == 7
+    assert tables.read_batch(spark, base, 5).count() == 3
+
+
+def test_missing_earlier_output_is_an_error(spark, scratch):
+    source, work, other = (os.path.join(scratch, name) for name in ("in", "work", "other"))
+    stopwords = spark.createDataFrame([("the",)], "term string")
+    files = lambda name: spark.createDataFrame([(name, "text of the file")], "file_name string, content string")
+    files("a").write.parquet(source, mode="append")
+    jobs.incremental_search_index(spark, source, stopwords, work)
+    # The progress is there but the counts so far aren't.
+    shutil.copytree(os.path.join(work, "checkpoint"), os.path.join(other, "checkpoint"))
+    files("b").write.parquet(source, mode="append")
+    with pytest.raises(StreamingQueryException):
+        jobs.incremental_search_index(spark, source, stopwords, other)
+    index = jobs.incremental_search_index(spark, source, stopwords, work)
+    assert {r.term: r.df for r in index.collect()} == {"text": 2, "of": 2, "file": 2}

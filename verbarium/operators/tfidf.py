@@ -69,16 +69,11 @@ def normalize_weights(weights: DataFrame, unit: list[str], norm: str | None = "l
     """
     if norm is None:
         return weights
-    sums = weights.groupBy(*unit).agg(F.sum(F.col("weight") * F.col("weight")).alias("_ss"))
-    den = F.sqrt("_ss") if norm == "l2" else F.col("_ss")
     if norm not in ("l2", "sumsq"):
         raise ValueError(f"unknown norm {norm!r}")
-    return weights.join(sums, unit).withColumn("weight", safe_ratio(F.col("weight"), den)).drop("_ss")
-
-
-def vector_norms(weights: DataFrame, unit: list[str]) -> DataFrame:
-    """``(*unit, norm2)``: the summed squared weights of every unit."""
-    return weights.groupBy(*unit).agg(F.sum(F.col("weight") * F.col("weight")).alias("norm2"))
+    # A window holds one unit's terms, and the weights are computed once.
+    squares = F.sum(F.col("weight") * F.col("weight")).over(Window.partitionBy(*unit))
+    return weights.withColumn("weight", safe_ratio(F.col("weight"), F.sqrt(squares) if norm == "l2" else squares))
 
 
 def ordered_index(values: DataFrame, column: str, name: str) -> DataFrame:
@@ -152,29 +147,11 @@ def _densify(idx: pd.Series, val: pd.Series, width: pd.Series) -> pd.Series:
     return pd.Series(out)
 
 
-def dense_vectors(weights: DataFrame, vocab: DataFrame, units: DataFrame, max_width: int | None = None) -> DataFrame:
+def dense_vectors(weights: DataFrame, vocab: DataFrame, units: DataFrame) -> DataFrame:
     """``(doc_id, vector)``: weights laid out in vocabulary order, zero-filled.
 
     Every vector has the vocabulary's width ``V``; a unit without terms gets
-    ``V`` zeros.  Dense output costs ``V`` doubles per unit, so ``max_width``
-    can refuse vocabularies that are too wide for it.
+    ``V`` zeros.  Dense output costs ``V`` doubles per unit; :func:`sparse_vectors` doesn't.
     """
-    width = row_count(vocab)
-    if max_width is not None:
-        n = vocab.count()
-        if n > max_width:
-            raise ValueError(f"vocabulary of {n} terms is wider than max_width={max_width}")
-    sparse = (
-        weights.join(vocab, "term")
-        .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list(F.struct("term_idx", "weight"))).alias("_e"))
-    )
-    joined = units.select("doc_id").join(sparse, "doc_id", "left")
-    return joined.select(
-        "doc_id",
-        _densify(
-            F.coalesce(F.col("_e.term_idx"), F.array().cast("array<bigint>")),
-            F.coalesce(F.col("_e.weight"), F.array().cast("array<double>")),
-            width,
-        ).alias("vector"),
-    )
+    sparse = sparse_vectors(weights, vocab, units)
+    return sparse.select("doc_id", _densify("indices", "values", "size").alias("vector"))

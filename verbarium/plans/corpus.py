@@ -98,8 +98,9 @@ def line_statistics(docs: DataFrame, stopwords: DataFrame, max_lines=None) -> Da
 
     With ``max_lines`` only lines numbered below it are scored and counted in
     ``df``, while the IDF numerator stays the document's full line count.
+    Term counts are stored once, so lines are tokenised once however often the weights are read.
     """
-    ltf = line_term_counts(docs, stopwords, max_lines)
+    ltf = materialize(line_term_counts(docs, stopwords, max_lines), "line-terms")
     lidf = local_idf(ltf, docs)
     return ltf.join(lidf.select("doc_id", "term", "idf"), ["doc_id", "term"]).withColumn(
         "weight", tw.log_tf(F.col("tf")) * F.col("idf")
@@ -227,11 +228,11 @@ def tfidf_sumsq_weights(spark: SparkSession, folder: str) -> DataFrame:
     return tw.normalize_weights(weights, ["doc_id"], "sumsq").select("doc_id", "term", "weight")
 
 
-def dense_tfidf_vectors(spark: SparkSession, folder: str, max_width: int | None = None) -> DataFrame:
+def dense_tfidf_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Unit TF-IDF weights of every news file as a zero-filled vocabulary-wide vector."""
     stats = CorpusStats.from_tables(Tables(spark, folder))
     unit = tw.normalize_weights(stats.weights, ["doc_id"], "l2")
-    return tw.dense_vectors(unit, stats.vocabulary, stats.docs, max_width)
+    return tw.dense_vectors(unit, stats.vocabulary, stats.docs)
 
 
 def top_document_frequency_terms(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:

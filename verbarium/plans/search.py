@@ -199,22 +199,30 @@ class BodyVectors:
     """Unit TF-IDF vectors of the cleaned body text of a news corpus.
 
     Body tokens are the word runs of the body, with the punctuation-stripped
-    stopword list removed; one-letter tokens count.
+    stopword list removed; one-letter tokens count.  ``docs`` has one row per
+    document (``doc_id``) and ``terms`` one per use of a token (``doc_id, term``).
     """
 
-    def __init__(self, news_files: DataFrame, stopwords: DataFrame):
-        self.docs = src.news_corpus(news_files)
-        self.stopwords = stopwords
-        self.bodies = self.docs.select("doc_id", body_text(F.col("text")).alias("body"))
-        self.n_docs = tw.row_count(news_files)
-        self.tf = materialize(tw.term_frequency(body_terms(self.bodies, stopwords), ["doc_id"]), "body-terms")
+    def __init__(self, docs: DataFrame, terms: DataFrame):
+        self.docs = docs
+        self.tf = materialize(tw.term_frequency(terms, ["doc_id"]), "body-terms")
         self.df = tw.document_frequency(self.tf)
-        self.idf = tw.idf_table(self.df, self.n_docs)
+        self.idf = tw.idf_table(self.df, tw.row_count(docs))
         self.weights = tw.normalize_weights(tw.tfidf_weights(self.tf, self.idf), ["doc_id"], "l2")
 
+    @classmethod
+    def from_files(cls, news_files: DataFrame, stopwords: DataFrame) -> "BodyVectors":
+        docs = src.news_corpus(news_files)
+        return cls(docs, body_terms(docs.select("doc_id", body_text(F.col("text")).alias("body")), stopwords))
+
     @classmethod
     def from_tables(cls, tables: Tables, list_name: str = "default") -> "BodyVectors":
-        return cls(tables.news_files(), stopword_terms_stripped(tables.stop_terms(), list_name))
+        return cls.from_files(tables.news_files(), stopword_terms_stripped(tables.stop_terms(), list_name))
+
+    @classmethod
+    def from_token_corpus(cls, spark: SparkSession, path: str) -> "BodyVectors":
+        """Vectors of a corpus that :func:`save_token_corpus` wrote; no news file is read again."""
+        return cls(spark.read.parquet(path).select("doc_id"), src.read_token_corpus(spark, path))
 
     def vectors(self) -> DataFrame:
         """``(doc_id, term, term_idx, tf, weight)`` with ``term_idx`` in code-point order."""
@@ -250,7 +258,7 @@ def search_document_subset(spark: SparkSession, folder: str, names: DataFrame |
     if names is None:
         names = files.select("file_name")
     subset = files.join(names.select("file_name").distinct(), "file_name", "left_semi")
-    body = BodyVectors(subset, stopword_terms_stripped(tables.stop_terms(), "default"))
+    body = BodyVectors.from_files(subset, stopword_terms_stripped(tables.stop_terms(), "default"))
     return body.search(tables.search_queries(), k)
 
 

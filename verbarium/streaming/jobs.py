@@ -6,6 +6,8 @@ declared schema, processes whatever has arrived in micro-batches
 results in ``work_dir/output``.  Running a job again with the same
 ``work_dir`` resumes from the saved offsets and state: rows already counted
 are not counted again and none are skipped.
+
+A batch takes all files that have arrived, or ``files_per_batch`` at a time.
 """
 
 from __future__ import annotations
@@ -17,14 +19,18 @@ from verbarium.operators import tfidf as tw
 from verbarium.operators.reviews import product_order, top_k_ranked
 from verbarium.operators.tokens import document_terms
 from verbarium.operators.wordcount import text_lines, words
+from verbarium.session import materialize
 from verbarium.sources.reviews import review_date
 from verbarium.sources.tables import NEWS_FILES_SCHEMA, REVIEWS_SCHEMA
-from verbarium.streaming.tables import latest_by_key, latest_snapshot, run_until_caught_up, write_batch
+from verbarium.streaming.tables import latest_by_key, latest_snapshot, read_batch, run_until_caught_up, write_batch, write_changes
 
 
-def read_stream(spark: SparkSession, source_dir: str, schema: str, files_per_batch: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, source_dir: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """A stream of the Parquet files arriving in ``source_dir``."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source_dir)
 
 
 def _run(frame: DataFrame, work_dir: str, handler, output_mode: str = "update") -> None:
@@ -38,14 +44,14 @@ def _run(frame: DataFrame, work_dir: str, handler, output_mode: str = "update")
     run_until_caught_up(query)
 
 
-def _changelog(base: str):
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, base, batch_id)
-
-    return handle
+def _keep_current(spark: SparkSession, frame: DataFrame, work_dir: str, keys: list[str]) -> DataFrame:
+    """Upsert the changed rows of every batch into a table and return its current rows."""
+    output = f"{work_dir}/output"
+    _run(frame, work_dir, lambda batch, batch_id: write_changes(batch, output, keys, batch_id))
+    return latest_by_key(spark, output, keys)
 
 
-def streaming_word_count(spark: SparkSession, source_dir: str, work_dir: str, files_per_batch: int = 1) -> DataFrame:
+def streaming_word_count(spark: SparkSession, source_dir: str, work_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Keep word counts of arriving news files current; returns the counts so far.
 
     Counts live in the stream's aggregation state; each batch upserts the
@@ -53,59 +59,58 @@ def streaming_word_count(spark: SparkSession, source_dir: str, work_dir: str, fi
     """
     files = read_stream(spark, source_dir, NEWS_FILES_SCHEMA, files_per_batch)
     counts = words(text_lines(files, "content")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    _run(counts, work_dir, _changelog(f"{work_dir}/output"))
-    return latest_by_key(spark, f"{work_dir}/output", ["word"]).select("word", "n")
+    return _keep_current(spark, counts, work_dir, ["word"]).select("word", "n")
 
 
 def _review_stats(reviews: DataFrame, keys: list) -> DataFrame:
     return reviews.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_reviews"), F.avg("overall").alias("avg_rating"))
 
 
-def streaming_review_stats(spark: SparkSession, source_dir: str, work_dir: str, files_per_batch: int = 1) -> DataFrame:
+def streaming_review_stats(spark: SparkSession, source_dir: str, work_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Keep every product's review count and mean rating current as reviews arrive.
 
     Late and repeated rows count like any other; nothing is dropped.
     """
     reviews = read_stream(spark, source_dir, REVIEWS_SCHEMA, files_per_batch).where(F.col("asin").isNotNull())
-    _run(_review_stats(reviews, ["asin"]), work_dir, _changelog(f"{work_dir}/output"))
-    return latest_by_key(spark, f"{work_dir}/output", ["asin"]).select("asin", "n_reviews", "avg_rating")
+    return _keep_current(spark, _review_stats(reviews, ["asin"]), work_dir, ["asin"]).select("asin", "n_reviews", "avg_rating")
 
 
-def windowed_review_counts(spark: SparkSession, source_dir: str, work_dir: str, files_per_batch: int = 1) -> DataFrame:
+def windowed_review_counts(spark: SparkSession, source_dir: str, work_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Reviews and mean rating per product and calendar month of the review date.
 
     The month is the event-time window; a late review updates its own month
     however late it arrives, so no watermark drops it.
     """
     reviews = read_stream(spark, source_dir, REVIEWS_SCHEMA, files_per_batch).where(F.col("asin").isNotNull())
+    keys = ["asin", "month"]
     monthly = reviews.withColumn("month", F.trunc(review_date(F.col("unix_review_time")), "month"))
-    _run(_review_stats(monthly, ["asin", "month"]), work_dir, _changelog(f"{work_dir}/output"))
-    return latest_by_key(spark, f"{work_dir}/output", ["asin", "month"]).select("asin", "month", "n_reviews", "avg_rating")
+    return _keep_current(spark, _review_stats(monthly, keys), work_dir, keys).select(*keys, "n_reviews", "avg_rating")
 
 
 def streaming_top_reviewed_products(
-    spark: SparkSession, source_dir: str, priced_lines: DataFrame, work_dir: str, k: int = 10, files_per_batch: int = 1
+    spark: SparkSession, source_dir: str, priced_lines: DataFrame, work_dir: str, k: int = 10, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep the top ``k`` reviewed priced products current as reviews arrive.
 
     ``priced_lines`` is the fixed ``(line_id, asin, price)`` table of priced
-    metadata lines.  Review counts only grow, so a line outside the previous
+    metadata lines, computed once before the stream starts.  Review counts only
+    grow, so a line outside the previous
     top ``k`` whose product did not change cannot enter it: each batch ranks
     only the previous top ``k`` together with the lines of the products that
     changed, and publishes the new ranking as that batch's snapshot.
     """
     reviews = read_stream(spark, source_dir, REVIEWS_SCHEMA, files_per_batch).where(F.col("asin").isNotNull())
     published = f"{work_dir}/output"
-    lines = priced_lines.select("line_id", "asin", "price")
+    lines = materialize(priced_lines.select("line_id", "asin", "price"), "priced-lines")
 
     def handle(changed: DataFrame, batch_id: int) -> None:
+        changed.persist()
         fresh = changed.join(lines, "asin")
-        previous = latest_snapshot(spark, published, before=batch_id)
-        if previous is not None:
-            kept = previous.join(changed.select("asin"), "asin", "left_anti")
+        if batch_id:
+            kept = read_batch(spark, published, batch_id - 1).join(changed.select("asin"), "asin", "left_anti")
             fresh = fresh.unionByName(kept.select(*fresh.columns))
-        ranked = top_k_ranked(fresh, product_order(), k)
-        write_batch(ranked, published, batch_id)
+        write_batch(top_k_ranked(fresh, product_order(), k), published, batch_id)
+        changed.unpersist()
 
     _run(_review_stats(reviews, ["asin"]), work_dir, handle)
     current = latest_snapshot(spark, published)
@@ -113,7 +118,7 @@ def streaming_top_reviewed_products(
 
 
 def incremental_search_index(
-    spark: SparkSession, source_dir: str, stopwords: DataFrame, work_dir: str, files_per_batch: int = 1
+    spark: SparkSession, source_dir: str, stopwords: DataFrame, work_dir: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Maintain term statistics and the IDF table as news files arrive.
 
@@ -126,20 +131,15 @@ def incremental_search_index(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         docs = batch.select(F.col("file_name").alias("doc_id"), F.col("content").alias("text"))
-        tf = tw.term_frequency(document_terms(docs, stopwords), ["doc_id"])
-        write_batch(tf, terms_dir, batch_id)
-        tf = spark.read.parquet(f"{terms_dir}/batch={batch_id}")
-        batch_df = tw.document_frequency(tf)
-        batch_n = docs.agg(F.count(F.lit(1)).alias("n"))
-        old_df = latest_snapshot(spark, df_dir, before=batch_id)
-        old_n = latest_snapshot(spark, n_dir, before=batch_id)
-        if old_df is not None:
-            batch_df = batch_df.unionByName(old_df).groupBy("term").agg(F.sum("df").alias("df"))
-            batch_n = batch_n.unionByName(old_n).agg(F.sum("n").alias("n"))
-        write_batch(batch_df, df_dir, batch_id)
-        write_batch(batch_n, n_dir, batch_id)
+        write_batch(tw.term_frequency(document_terms(docs, stopwords), ["doc_id"]), terms_dir, batch_id)
+        df = tw.document_frequency(read_batch(spark, terms_dir, batch_id))
+        n = docs.agg(F.count(F.lit(1)).alias("n"))
+        if batch_id:
+            df = df.unionByName(read_batch(spark, df_dir, batch_id - 1)).groupBy("term").agg(F.sum("df").alias("df"))
+            n = n.unionByName(read_batch(spark, n_dir, batch_id - 1)).agg(F.sum("n").alias("n"))
+        write_batch(df, df_dir, batch_id)
+        write_batch(n, n_dir, batch_id)
 
     _run(files, work_dir, handle, output_mode="append")
-    df = latest_snapshot(spark, df_dir)
     n = latest_snapshot(spark, n_dir)
-    return tw.idf_table(df, n.select(F.first("n")).scalar())
+    return tw.idf_table(latest_snapshot(spark, df_dir), n.select(F.first("n")).scalar())
