@@ -28,6 +28,7 @@ FREQUENCY_BUCKETS = 1 << 20
 BLOCK = 1 << 16
 #: Bits of the filter for prefix n-grams that occur twice; 16 MB at any corpus size.
 SHARED_BITS = 1 << 27
+#: Fewest 64-bit words of parities per set; longer sets have a bit per n-gram or more.
 PARITY_WORDS = 4
 
 
@@ -75,11 +76,20 @@ def prefix_length(size: int, percent: int) -> int:
     return size - -(-size * percent // 100) + 1
 
 
+def parities(grams: np.ndarray) -> np.ndarray:
+    """Whether a set has an odd number of n-grams in each part of the n-gram space, 64 parts per integer.
+
+    The number of parts is a power of two and at least that of the n-grams, so that long sets can be told apart too.
+    """
+    parts = 64 * max(PARITY_WORDS, 1 << max(0, -(-len(grams) // 64) - 1).bit_length())
+    odd = np.bincount((mix(grams) % np.uint64(parts)).view(np.int64), minlength=parts) % 2
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def signatures(docs: DataFrame, n: int, percent: int) -> DataFrame:
     """``id, size, same, parity, prefix`` per document: what the join needs of its n-gram set.
 
-    ``same`` is equal for equal sets.  ``parity`` holds, for 256 parts of the
-    n-gram space, whether the set has an odd number of n-grams there.
+    ``same`` is equal for equal sets; ``parity`` is described at :func:`parities`.
     """
     frequencies = docs.sparkSession.sparkContext.broadcast(ngram_frequencies(docs, n))
 
@@ -91,10 +101,9 @@ def signatures(docs: DataFrame, n: int, percent: int) -> DataFrame:
                     grams = ngram_set(text, n)
                     rank = frequencies.value[grams % np.uint64(FREQUENCY_BUCKETS)]
                     first = np.lexsort((grams, rank))[: prefix_length(len(grams), percent) if len(grams) else 0]
-                    odd = np.bincount((mix(grams) % np.uint64(64 * PARITY_WORDS)).view(np.int64), minlength=64 * PARITY_WORDS) % 2
                     rows["size"].append(len(grams))
                     rows["same"].append(hashlib.blake2b(grams.tobytes(), digest_size=16).digest())
-                    rows["parity"].append(np.packbits(odd.astype(np.uint8)).view(np.int64))
+                    rows["parity"].append(parities(grams))
                     rows["prefix"].append(grams[first].view(np.int64))
                 yield pa.RecordBatch.from_arrays(
                     [part.column("id"), pa.array(rows["size"], pa.int64()), pa.array(rows["same"], pa.binary()), pa.array(rows["parity"], pa.list_(pa.int64())), pa.array(rows["prefix"], pa.list_(pa.int64()))],
@@ -141,8 +150,17 @@ def _may_link(percent: int) -> Column:
 
 
 def _rest_may_match(percent: int) -> Column:
-    """Suffix filter: each part of the n-gram space whose parities differ holds an n-gram that only one set has."""
-    differing = sum((F.bit_count(F.col("parity_a")[k].bitwiseXOR(F.col("parity_b")[k])) for k in range(PARITY_WORDS)), F.lit(0))
+    """Suffix filter: each part of the n-gram space whose parities differ holds an n-gram that only one set has.
+
+    Where one set has more parts, those that make up one part of the other are put together.
+    """
+    a, b = F.col("parity_a"), F.col("parity_b")
+    words = F.least(F.size(a), F.size(b))
+
+    def folded(parity: Column, k: Column) -> Column:
+        return F.aggregate(F.sequence(k, F.size(parity) - 1, words), F.lit(0).cast("long"), lambda x, at: x.bitwiseXOR(F.get(parity, at)))
+
+    differing = F.aggregate(F.sequence(F.lit(0), words - 1), F.lit(0), lambda total, k: total + F.bit_count(folded(a, k).bitwiseXOR(folded(b, k))))
     return differing <= F.col("size_a") + F.col("size_b") - 2 * _least_overlap(percent)
 
 
