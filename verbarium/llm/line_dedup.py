@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from verbarium.llm.texts import BLANKS, ascii_lower, bind
+from verbarium.session import materialize
 
 
 def lines_of(text: Column) -> Column:
@@ -32,8 +33,9 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 10, keep_first: bool = Fa
     stay.  A null text becomes an empty text of one line.
 
     Lines travel as hashes, counted before the shuffle, so a line found in a
-    third of all documents is no burden; texts are shuffled at most once, to meet
-    their list of dropped positions.
+    third of all documents is no burden.  The shared keys are stored once: Spark
+    then knows their size, and sends them to the lines if they are few or splits hot keys if not.
+    Texts are shuffled at most once, to meet their list of dropped positions.
     """
     docs = docs.drop("n_lines", "n_dropped")
     # Rows that agree in both need the same lines dropped, so together they name a document.
@@ -47,6 +49,7 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 10, keep_first: bool = Fa
         .where(F.col("n") >= min_docs)
         .drop("n")
     )
+    shared = materialize(shared, "shared-lines")
     lines = keyed.select("doc_id", "doc", F.posexplode("keys").alias("at", "key")).where("key is not null")
     dropped = lines.join(shared, "key")
     if keep_first:
