@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from verbarium.llm.components import connected_components
-from verbarium.llm.texts import blank_separated_hashes, hash_filter, may_contain, mix, ngram_hashes, row_slices
+from verbarium.llm.texts import blank_separated_hashes, hash_filter, may_contain, mix, ngram_hashes, row_slices, without_ids
 from verbarium.session import materialize
 
 #: Buckets of the table that ranks n-grams by frequency; 4 MB at any corpus size.
@@ -214,8 +214,9 @@ def similar_text_classes(docs: DataFrame, n: int = 5, percent: int = 80) -> Data
     named = signed.where((F.col("size") > 0) & F.col("id").isNotNull())
     first = named.groupBy("same").agg(F.min("id").alias("first"))
 
-    # One document stands for all with its set; by now few columns and rows are left to shuffle.
-    entries = materialize(shared_prefixes(named).join(first.select(F.col("first").alias("id")), "id", "left_semi"), "prefixes")
+    # One document stands for all with its set, so the n-grams of a group of copies count once.
+    copies = materialize(named.select("id").join(first.select(F.col("first").alias("id")), "id", "left_anti"), "copies")
+    entries = materialize(shared_prefixes(without_ids(named, copies, "id")), "prefixes")
     hubs = entries.groupBy("gram").agg(F.min(F.struct("at", "id", "size")).alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
     shared = materialize(entries.join(hubs, "gram"), "shared")
 

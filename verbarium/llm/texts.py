@@ -92,17 +92,17 @@ def may_contain(table: np.ndarray, values: np.ndarray) -> np.ndarray:
     return (table[bucket >> np.uint64(6)] >> (bucket & np.uint64(63))) & np.uint64(1) != 0
 
 
-def without_ids(docs: DataFrame, dropped: DataFrame, bits: int = 1 << 27) -> DataFrame:
-    """Rows of ``docs`` whose ``doc_id`` isn't in ``dropped`` (``doc_id``); null ids stay.
+def without_ids(docs: DataFrame, dropped: DataFrame, column: str = "doc_id", bits: int = 1 << 27) -> DataFrame:
+    """Rows of ``docs`` whose id isn't in ``dropped``, which has ids alone; null ids stay.
 
-    A fixed-size filter tells for most rows that they stay, so their texts aren't
+    A fixed-size filter tells for most rows that they stay, so they aren't
     shuffled.  Only the others meet ``dropped`` in a join.
     """
-    table = docs.sparkSession.sparkContext.broadcast(hash_filter(dropped.select(F.xxhash64("doc_id").alias("h")), "h", bits))
+    table = docs.sparkSession.sparkContext.broadcast(hash_filter(dropped.select(F.xxhash64(column).alias("h")), "h", bits))
 
     @F.pandas_udf("boolean")
     def may_go(ids: pd.Series) -> pd.Series:
         return pd.Series(may_contain(table.value, ids.to_numpy()))
 
-    unsure = may_go(F.xxhash64("doc_id"))
-    return docs.where(~unsure).unionByName(docs.where(unsure).join(dropped, "doc_id", "left_anti"))
+    unsure = may_go(F.xxhash64(column))
+    return docs.where(~unsure).unionByName(docs.where(unsure).join(dropped, column, "left_anti"))
