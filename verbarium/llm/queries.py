@@ -77,7 +77,7 @@ def _listed(spans: Column) -> Column:
 
 
 def secret_report(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Find credentials in every document; the character models learn from the strings that the patterns label."""
+    """Find credentials in every document; the character models learn from random keys and the words of the documents."""
     docs = documents(spark, sf_dir)
     found = secret_scan.find_secrets(docs, secret_scan.train(secret_scan.labelled_strings(docs)))
     of_kind = lambda *kinds: F.filter("spans", lambda s: s["kind"].isin(*kinds))

@@ -1,12 +1,14 @@
 """Finding credentials in texts: three patterns, and character models for random strings without a telling context.
 
-Two Markov models are trained from labelled strings, one on random-looking secrets and
-one on ordinary identifiers.  A string is reported when the first explains it much better.
+Two Markov models are trained from labelled strings, one on random keys in the usual
+alphabets and one on ordinary words.  A string is reported when the first explains it much better.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
+import string
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,8 +24,22 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 KINDS = ("assign", "access", "hex", "random")
 #: Strings that the models judge: long runs of the characters that keys are made of.
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
-#: Least log-likelihood ratio, in total and per character.
-MIN_RATIO, MIN_RATIO_PER_CHAR = 12.0, 0.8
+#: What keys are written in: base62, base64 in both forms, base32, base36 in both cases, and upper-case hex.
+KEY_ALPHABETS = (
+    string.ascii_letters + string.digits,
+    string.ascii_letters + string.digits + "+/",
+    string.ascii_letters + string.digits + "-_",
+    string.ascii_uppercase + "234567",
+    string.ascii_lowercase + string.digits,
+    string.ascii_uppercase + string.digits,
+    string.digits + "ABCDEF",
+)
+#: Random keys to learn from, per alphabet, and their length.
+KEYS, KEY_CHARS = 2000, 40
+#: Least log-likelihood ratio over a string's distinct transitions, in total and on average, and the fewest of them.
+#: Set so that nearly all keys that weren't learned from are found, and next to no identifiers of prose or program code.
+MIN_RATIO, MIN_MEAN_RATIO, MIN_TRANSITIONS = 10.0, 0.6, 10
+_IN_KEYS = np.array([CANDIDATE.fullmatch(chr(c) * 16) is not None for c in range(128)])
 
 
 def pattern_spans(text: str) -> list[tuple[int, int, int]]:
@@ -34,52 +50,81 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(spans)
 
 
-def transitions(string: str) -> np.ndarray:
-    """Each character of an ASCII string with its predecessor, as one number; the first follows character 0."""
-    codes = np.frombuffer(b"\0" + string.encode("ascii"), np.uint8).astype(np.int64)
-    return codes[:-1] * 128 + codes[1:]
+def transitions(text: str) -> np.ndarray:
+    """Each key character of a text with its predecessor, as one number; the first of a run follows character 0."""
+    codes = np.frombuffer(b"\0" + text.encode("ascii", "replace"), np.uint8).astype(np.int64)
+    codes[~_IN_KEYS[codes]] = 0
+    return (codes[:-1] * 128 + codes[1:])[codes[1:] > 0]
+
+
+def random_key(seed: int, alphabet: str, length: int = KEY_CHARS) -> str:
+    """A key of up to 80 characters that looks random and is the same for the same seed."""
+    number, chars = int.from_bytes(hashlib.sha512(f"{seed} {alphabet}".encode()).digest(), "big"), []
+    for _ in range(length):
+        number, at = divmod(number, len(alphabet))
+        chars.append(alphabet[at])
+    return "".join(chars)
 
 
 def labelled_strings(docs: DataFrame) -> DataFrame:
-    """``string, is_secret, n`` from ``docs`` (``text``): strings inside pattern matches are secrets, all others ordinary."""
+    """``string, is_secret``: random keys in every alphabet as secrets, the words of ``docs`` (``text``) as ordinary.
 
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Long strings and pattern matches are left out of the words, as any of them may be a key.
+    """
+
+    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in row_slices(batch):
-                strings, secret = [], []
+                kept = []
                 for text in part.column("text").to_pylist():
-                    known = [(start, end) for start, _, end in pattern_spans(text or "")]
-                    for m in CANDIDATE.finditer(text or ""):
-                        strings.append(m[0])
-                        secret.append(any(start < m.end() and m.start() < end for start, end in known))
-                yield pa.RecordBatch.from_pydict({"string": pa.array(strings, pa.string()), "is_secret": pa.array(secret, pa.bool_())})
+                    pieces, at = [], 0
+                    for start, _, end in pattern_spans(text or ""):
+                        pieces.append((text or "")[at:start])
+                        at = max(at, end)
+                    pieces.append((text or "")[at:])
+                    kept.append(CANDIDATE.sub(" ", " ".join(pieces)).encode("ascii", "replace").decode())
+                yield pa.RecordBatch.from_pydict({"string": pa.array(kept, pa.string()), "is_secret": pa.array([False] * len(kept), pa.bool_())})
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            made = [random_key(seed, alphabet) for seed in batch.column("id").to_pylist() for alphabet in KEY_ALPHABETS]
+            yield pa.RecordBatch.from_pydict({"string": pa.array(made, pa.string()), "is_secret": pa.array([True] * len(made), pa.bool_())})
 
-    return docs.select("text").mapInArrow(label, "string string, is_secret boolean")
+    schema = "string string, is_secret boolean"
+    return docs.select("text").mapInArrow(words, schema).unionByName(docs.sparkSession.range(KEYS).mapInArrow(keys, schema))
 
 
 def train(samples: DataFrame) -> np.ndarray:
     """The log-likelihood ratio of each character transition, from ``samples`` (``string, is_secret``).
 
-    Every sample counts.  Transitions are counted on the workers and added up
-    by Spark; 2 x 128 x 128 numbers reach the driver at most.  Unseen transitions count half, so without
-    samples every ratio is 0 and nothing is reported.  Null and non-ASCII strings are left out.
+    Every sample counts; one may hold several strings with blanks between them.  Ordinary strings also count in
+    capitals, so that headings aren't taken for keys.  Transitions are counted on the workers and added up
+    by Spark; 2 x 128 x 128 numbers reach the driver at most.  Unseen transitions count half.  Without
+    samples of both kinds every ratio is 0 and nothing is reported.  Null and non-ASCII strings are left out.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros((2, 128 * 128), np.int64)
         for batch in batches:
-            for string, secret in zip(batch.column("string").to_pylist(), batch.column("is_secret").to_pylist()):
-                if string and secret is not None and string.isascii():
-                    np.add.at(seen[int(secret)], transitions(string), 1)
+            for part in row_slices(batch, "string"):
+                labelled = [*zip(part.column("string").to_pylist(), part.column("is_secret").to_pylist())]
+                for secret in (False, True):
+                    strings = " ".join(x for x, label in labelled if x and label is secret and x.isascii())
+                    seen[int(secret)] += np.bincount(transitions(strings), minlength=128 * 128)
         of, step = np.nonzero(seen)
         yield pa.RecordBatch.from_pydict({"of": pa.array(of, pa.int32()), "step": pa.array(step, pa.int32()), "n": pa.array(seen[of, step], pa.int64())})
 
     counted = samples.select("string", "is_secret").mapInArrow(count, "of int, step int, n long")
     rows = counted.groupBy("of", "step").agg(F.sum("n").alias("n")).toPandas()
-    seen = np.full((2, 128, 128), 0.5)
-    seen.reshape(2, -1)[rows["of"], rows["step"]] += rows["n"]
-    alphabet = np.array([CANDIDATE.fullmatch(chr(c) * 16) is not None for c in range(128)])
-    share = np.log(seen / seen[:, :, alphabet].sum(axis=2, keepdims=True))
+    seen = np.zeros((2, 128, 128))
+    seen.reshape(2, -1)[rows["of"], rows["step"]] = rows["n"]
+    if not seen.any(axis=(1, 2)).all():
+        return np.zeros(128 * 128)
+    capital = np.array([ord(chr(c).upper()) for c in range(128)])
+    ordinary = seen[0].copy()
+    np.add.at(seen[0], (capital[:, None], capital), ordinary)
+    seen += 0.5
+    share = np.log(seen / seen[:, :, _IN_KEYS].sum(axis=2, keepdims=True))
     return (share[1] - share[0]).reshape(-1)
 
 
@@ -96,8 +141,10 @@ def find_secrets(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
         spans = pattern_spans(text)
         covered = [(start, end) for start, _, end in spans]
         for m in CANDIDATE.finditer(text):
-            ratio = model.value[transitions(m[0])].sum()
-            if ratio >= max(MIN_RATIO, MIN_RATIO_PER_CHAR * len(m[0])) and not any(start < m.end() and m.start() < end for start, end in covered):
+            # A repeated transition tells nothing new, so a ruled line isn't a key.
+            steps = np.unique(transitions(m[0]))
+            likely = len(steps) >= MIN_TRANSITIONS and model.value[steps].sum() >= max(MIN_RATIO, MIN_MEAN_RATIO * len(steps))
+            if likely and not any(start < m.end() and m.start() < end for start, end in covered):
                 spans.append((m.start(), 3, m.end()))
         return [{"kind": KINDS[kind], "start": start, "stop": end} for start, kind, end in sorted(spans)]
 
