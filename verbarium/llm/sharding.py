@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from verbarium.operators.tfidf import ordered_index
 from verbarium.session import materialize
 
-#: Histogram cells per tree node and pass, and passes: a cut is found to one part in CELLS ** PASSES of the node's width.
-CELLS, PASSES = 4096, 2
+#: Histogram cells per tree node and pass.
+CELLS = 4096
+#: Share of a node's bytes that the cell at its median may hold; a cell with more is divided again.
+CELL_SHARE = 1e-3
 
 
 def category(value: Column) -> Column:
@@ -27,32 +29,34 @@ def _on_axis() -> Column:
 
 
 def _medians(points: DataFrame, whole: dict, axes: int) -> DataFrame:
-    """``node, axis, cut`` per tree node: its widest axis and the weighted median there.
+    """``node, axis, cut, cut_right`` per tree node: its widest axis and the weighted median there.
 
+    Rows beyond ``cut`` go right, those at ``cut`` too if ``cut_right`` is set.
     Each pass sums every node's bytes per histogram cell, takes the cell in which
-    half of the bytes is reached and refines inside it.  Rows aren't shuffled, only sums.
+    half of the bytes is reached and divides it again, from its smallest to its largest value, so that far-off
+    values cost a pass and no precision.  It ends when the cell holds next to nothing
+    or one value only; the cell then goes to the side that leaves both nearer to half.
+    Rows aren't shuffled, only sums.
     """
     ends = [f(F.get("axes", F.lit(k))).alias(f"{f.__name__}{k}") for f in (F.min, F.max) for k in range(axes)]
     widths = F.array(*((F.col(f"max{k}") - F.col(f"min{k}")) / F.lit(max(whole[f"max{k}"] - whole[f"min{k}"], 1e-9)) for k in range(axes)))
-    nodes = points.groupBy("node").agg((F.sum("size") / 2).alias("half"), *ends).withColumn("axis", F.array_position(widths, F.array_max(widths)).cast("int") - 1)
+    nodes = points.groupBy("node").agg(F.sum("size").cast("double").alias("total"), *ends).withColumn("axis", F.array_position(widths, F.array_max(widths)).cast("int") - 1)
     low, high = (F.get(F.array(*(F.col(f"{f}{k}") for k in range(axes))), F.col("axis")).alias(name) for f, name in (("min", "low"), ("max", "high")))
-    cuts = materialize(nodes.select("node", "axis", "half", low, high, F.lit(0.0).alias("below")).coalesce(1), "nodes")
+    state = ("node", "axis", "total", "low", "high", "below", "bytes")
+    cuts = materialize(nodes.select("node", "axis", "total", low, high, F.lit(0.0).alias("below"), F.col("total").alias("bytes")).coalesce(1), "nodes")
     width = (F.col("high") - F.col("low")) / CELLS
-    for _ in range(PASSES):
-        inside = points.join(F.broadcast(cuts), "node").where(_on_axis().between(F.col("low"), F.col("high")))
-        cell = F.when(width > 0, F.least(F.lit(CELLS - 1), F.floor((_on_axis() - F.col("low")) / width))).otherwise(0)
-        sums = inside.groupBy("node", cell.alias("cell")).agg(F.sum("size").cast("double").alias("bytes"))
+    coarse = F.coalesce((F.col("bytes") > F.col("total") * CELL_SHARE) & (width > 0), F.lit(False))
+    while not cuts.where(coarse).isEmpty():
+        wide = cuts.where(coarse)
+        inside = points.join(F.broadcast(wide), "node").where(_on_axis().between(F.col("low"), F.col("high")))
+        cell = F.least(F.lit(CELLS - 1), F.floor((_on_axis() - F.col("low")) / width))
+        sums = inside.groupBy("node", cell.alias("cell")).agg(F.sum("size").cast("double").alias("bytes"), F.min(_on_axis()).alias("low"), F.max(_on_axis()).alias("high"))
         upto = F.sum("bytes").over(Window.partitionBy("node").orderBy("cell"))
-        reached = sums.withColumn("upto", upto).join(cuts, "node").where(F.col("below") + F.col("upto") >= F.col("half"))
-        first = reached.groupBy("node").agg(F.min_by(F.struct("axis", "half", "low", "high", "below", "cell", "upto", "bytes"), "cell").alias("hit"))
-        cuts = first.select("node", "hit.*").select(
-            "node", "axis", "half",
-            (F.col("low") + F.col("cell") * width).alias("low"),
-            (F.col("low") + (F.col("cell") + 1) * width).alias("high"),
-            (F.col("below") + F.col("upto") - F.col("bytes")).alias("below"),
-        )
-        cuts = materialize(cuts.coalesce(1), "cuts")
-    return cuts.select("node", "axis", F.col("high").alias("cut"))
+        reached = sums.withColumn("upto", upto).join(wide.select("node", "axis", "total", F.col("below").alias("before")), "node").where(F.col("before") + F.col("upto") >= F.col("total") / 2)
+        divided = reached.withColumn("below", F.col("before") + F.col("upto") - F.col("bytes")).groupBy("node").agg(F.min_by(F.struct(*state[1:]), "cell").alias("hit"))
+        cuts = materialize(cuts.where(~coarse).unionByName(divided.select("node", "hit.*")).coalesce(1), "cuts")
+    right = F.col("total") / 2 - F.col("below") < F.col("below") + F.col("bytes") - F.col("total") / 2
+    return cuts.select("node", "axis", F.when(right, F.col("low")).otherwise(F.col("high")).alias("cut"), right.alias("cut_right"))
 
 
 def kd_shards(rows: DataFrame, axes: list[Column], depth: int) -> DataFrame:
@@ -74,8 +78,8 @@ def kd_shards(rows: DataFrame, axes: list[Column], depth: int) -> DataFrame:
     whole = {name: value or 0.0 for name, value in whole.items()}
     for _ in range(depth):
         cuts = _medians(points, whole, len(axes))
-        right = F.coalesce((_on_axis() >= F.col("cut")).cast("int"), F.lit(0))
-        points = points.join(F.broadcast(cuts), "node", "left").withColumn("node", F.col("node") * 2 + right).drop("axis", "cut")
+        right = F.coalesce(((_on_axis() > F.col("cut")) | (F.col("cut_right") & (_on_axis() == F.col("cut")))).cast("int"), F.lit(0))
+        points = points.join(F.broadcast(cuts), "node", "left").withColumn("node", F.col("node") * 2 + right).drop("axis", "cut", "cut_right")
     return points.select(*rows.columns, (F.col("node") - (1 << depth)).cast("int").alias("shard"))
 
 
