@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verbarium.llm import bpe, queries
-from verbarium.llm.decontamination import contamination
+from verbarium.llm.decontamination import find_passages
 from verbarium.llm.line_dedup import drop_shared_lines
 from verbarium.llm.ngram_join import similar_text_classes
 from verbarium.llm.quality import judge_quality
@@ -41,9 +41,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold 10 consecutive words of a benchmark item."""
-    found = contamination(docs, queries.benchmark_items(spark, sf_dir)).where("n_hit > 0")
-    return without_ids(docs, materialize(found.select("doc_id"), "contaminated")).select(*docs.columns)
+    """Drop documents that hold 10 consecutive words of a benchmark item.
+
+    Shorter items, such as a one-word answer, say nothing about where a document comes from.
+    """
+    _, hits = find_passages(docs, queries.benchmark_items(spark, sf_dir), length=10)
+    found = hits.where("length = 10").select("doc_id").distinct()
+    return without_ids(docs, materialize(found, "contaminated")).select(*docs.columns)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -16,7 +16,8 @@ def folder(spark, tmp_path_factory):
     texts += [f"{common} {k}\n{unique(20 + k)}\n{common}" for k in range(11)]
     rows = [(k, t, "en", None, len(t or "")) for k, t in enumerate(texts)]
     spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{path}/documents.parquet")
-    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{path}/benchmark.parquet")
+    # The second item is one word that most documents hold.
+    spark.createDataFrame([(1, passage), (2, "the")], "item_id long, text string").write.parquet(f"{path}/benchmark.parquet")
     return path
 
 
