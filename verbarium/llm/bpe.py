@@ -20,14 +20,14 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from verbarium.llm.texts import row_slices
+from verbarium.llm.texts import WordTable, give_back, row_slices
 
 #: How byte-level BPE vocabularies split text into words: contractions, letters, digits, other signs, white space.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
-#: Encoded words that a worker remembers before it starts afresh.
-REMEMBERED = 400_000
 #: Characters of one text that are split into words at a time.
 SEGMENT = 500_000
+#: New words that are matched with the vocabulary at a time.
+MATCHED = 20_000
 #: Bytes up to which words are merged together, in rows of equal width.
 USUAL_WORD = 32
 #: Stands between words that are matched together; no token holds it.
@@ -77,7 +77,7 @@ class ByteBpe:
         self.splitter = regex.compile(WORDS)
         self.between_words = regex.compile(r"(?<=[\p{L}\p{N}]) (?=[\p{L}\p{N}])")
         self.specials = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
-        self.known: dict[str, bytes] = {}
+        self.known = WordTable()
         self.matcher = ahocorasick.Automaton()
         usable = self._own_encoding()
         for token, k in vocab.items():
@@ -187,12 +187,12 @@ class ByteBpe:
         failed[word[neighbours[~good[which]]]] = True
         failed |= np.bincount(word, self.lengths[ids], len(words)) != np.array([len(w) for w in raw])
         packed = ids.astype("<u4").tobytes()
-        self.known.update((text, packed[4 * firsts[k] : 4 * firsts[k + 1]]) for k, text in enumerate(words))
         again = np.flatnonzero(failed)
         usual = [k for k in again if len(raw[k]) <= USUAL_WORD]
         exact = dict(zip(usual, self.merge_rows([raw[k] for k in usual]))) if usual else {}
-        for k in again:
-            self.known[words[k]] = (exact[k] if k in exact else self.merge(raw[k])).tobytes()
+        exact |= {k: self.merge(raw[k]) for k in again if k not in exact}
+        for k, text in enumerate(words):
+            self.known.add(text, exact[k].tobytes() if k in exact else packed[4 * firsts[k] : 4 * firsts[k + 1]])
 
     def segments(self, text: str) -> Iterator[str]:
         """Cut a long text before single spaces between words, where no word is cut."""
@@ -220,10 +220,10 @@ class ByteBpe:
 
     def prepare(self, words: list[str]) -> None:
         """Learn those of ``words`` that aren't remembered."""
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        if new := [*{*words}.difference(self.known)]:
-            self.learn(new)
+        self.known.make_room()
+        new = [w for w in {*words} if w not in self.known]
+        for start in range(0, len(new), MATCHED):
+            self.learn(new[start : start + MATCHED])
 
     def encode_all(self, texts: list[str]) -> list[bytes]:
         """Encode many texts; the words of short ones are learned together."""
@@ -256,9 +256,10 @@ def encode_texts(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = load(specification.value)
         for batch in batches:
-            for part in row_slices(batch):
+            for part in row_slices(batch, limit=2 * SEGMENT):
                 ids = codec.encode_all([x or "" for x in part.column("text").to_pylist()])
                 yield part.append_column("token_ids", pa.array(ids, pa.binary()))
+        give_back(codec.known)
 
     return docs.mapInArrow(run, T.StructType([*docs.schema.fields, T.StructField("token_ids", T.BinaryType())]))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,6 +18,10 @@ UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 BLANKS = " \t\n\x0b\f\r"
 #: Characters of text that a Python worker turns into objects at a time.
 CHUNK_CHARS = 2_000_000
+#: Bytes of words and results that a worker remembers before it starts afresh.
+REMEMBERED_BYTES = 48_000_000
+#: Bytes of a table entry besides those of its word and result.
+ENTRY_BYTES = 110
 
 
 def ascii_lower(text: Column) -> Column:
@@ -40,6 +45,35 @@ def row_slices(batch: pa.RecordBatch, column: str = "text", limit: int = CHUNK_C
             yield batch.slice(start, end - start)
 
 
+class WordTable(dict):
+    """Results by word that hold about ``limit`` bytes at most, however long the words are.
+
+    A full table is emptied before more is added, so it goes beyond the limit only by what is added at once.
+    """
+
+    def __init__(self, limit: int = REMEMBERED_BYTES):
+        super().__init__()
+        self.limit, self.used = limit, 0
+
+    def clear(self) -> None:
+        super().clear()
+        self.used = 0
+
+    def make_room(self) -> None:
+        if self.used > self.limit:
+            self.clear()
+
+    def add(self, word: str, result) -> None:
+        self[word] = result
+        self.used += ENTRY_BYTES + sys.getsizeof(word) + sys.getsizeof(result)
+
+
+def give_back(table: WordTable) -> None:
+    """Free what a finished task remembered, as its Python worker lives on for other work."""
+    table.clear()
+    pa.default_memory_pool().release_unused()
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit integers (the splitmix64 finaliser)."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

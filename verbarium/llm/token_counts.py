@@ -15,12 +15,11 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 
-from verbarium.llm.texts import row_slices
+from verbarium.llm.texts import WordTable, give_back, row_slices
 
 SPACE = "▁"
 #: How far below the lowest piece score a character without a piece lies.
 UNKNOWN_PENALTY = 10.0
-REMEMBERED = 500_000
 
 
 def vocabulary(model: bytes) -> list[tuple[str, float]]:
@@ -43,7 +42,7 @@ class PieceCounter:
         self.matcher.make_automaton()
         self.unknown = min((score for _, score in pieces), default=0.0) - UNKNOWN_PENALTY
         self.letters = {piece for piece, _ in pieces if len(piece) == 1}
-        self.known: dict[str, int] = {}
+        self.known = WordTable()
 
     def count_word(self, word: str) -> int:
         """Pieces of the best segmentation.  Among equal scores the one whose last piece is longest wins, at every place."""
@@ -82,9 +81,9 @@ class PieceCounter:
         for word in text.removeprefix(" ").split(" ") if text else ():
             n = self.known.get(word)
             if n is None:
-                if len(self.known) > REMEMBERED:
-                    self.known.clear()
-                n = self.known[word] = self.count_word(SPACE + word)
+                self.known.make_room()
+                n = self.count_word(SPACE + word)
+                self.known.add(word, n)
             total += n
         return total
 
@@ -107,5 +106,6 @@ def count_tokens(docs: DataFrame, model: bytes) -> DataFrame:
             for part in row_slices(batch):
                 counts = [pieces.count(x or "") for x in part.column("text").to_pylist()]
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(counts, pa.int64())], ["doc_id", "n_tokens"])
+        give_back(pieces.known)
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_tokens long")
