@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verbarium.llm import bpe, language_id, line_dedup, ngram_join, quality, secret_scan, sharding, token_counts
+from verbarium.llm import bpe, language_id, line_dedup, ngram_join, quality, secret_scan, sharding, simhash, token_counts, vector_codes
 from verbarium.llm.decontamination import contamination
+from verbarium.llm.vectors import is_usable
+from verbarium.session import materialize
 
 
 def documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -101,6 +104,25 @@ def predicted_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return language_id.identify_language(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def compressed_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Learn codebooks from all embeddings, code every embedding in 8 bytes and report the error of each and of its label."""
+    rows = spark.read.parquet(f"{sf_dir}/embeddings.parquet").where(is_usable(F.col("embedding")))
+    vectors = rows.select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"), "label")
+    books = vector_codes.learn_codebooks(vectors)
+    coded = materialize(vector_codes.encode_vectors(vectors, books), "codes")
+    of_label = coded.groupBy("label").agg(F.sum("error").alias("label_error")).withColumnRenamed("label", "of")
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return coded.join(of_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        F.col("id").alias("vec_id"), F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def simhash_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fingerprint every document by its 3-word runs and class those that are at most 2 bits apart, directly or through others."""
+    found = simhash.simhash_classes(documents(spark, sf_dir).select(F.col("doc_id").alias("id"), "text"), n=3, distance=2)
+    return found.select(F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), F.col("component").alias("component_id"))
+
+
 def unigram_token_counts(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Count the unigram tokens of every document."""
     return token_counts.count_tokens(documents(spark, sf_dir), tokenizer_file("piece_bpe_32k.model", tokenizer_dir))
