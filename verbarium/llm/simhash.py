@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from verbarium.llm.components import connected_components
 from verbarium.llm.texts import row_slices
-from verbarium.session import materialize, target_partitions
+from verbarium.session import materialize
 
 SEED = 42
 #: Bytes of one text whose shingles are built at a time.
@@ -29,10 +29,11 @@ PIECE = 1_000_000
 BLANK = re.compile(rb"[ \t-\r]")
 #: Children of a tree node.
 FAN = 8
-#: Blocks at any input size; their shared bits (two integers each) are sent to every worker.
-MOST_BLOCKS = 4096
+#: Documents of a block from which on more documents give more blocks, and the fewest and most blocks there are.
+#: The blocks that a fingerprint visits grow with the square of their number's logarithm.  Their shared bits (two integers each) are sent to every worker.
+BLOCK_DOCUMENTS, FEWEST_BLOCKS, MOST_BLOCKS = 1 << 18, 128, 1 << 16
 #: Fingerprints that one task compares with a block.
-VISITORS = 1 << 16
+VISITORS = 1 << 20
 #: Fingerprints that go down the tree together, and links that are put together before they are resolved.
 TOGETHER, PENDING = 512, 1_000_000
 ALL_BITS = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -196,7 +197,7 @@ def simhash_classes(docs: DataFrame, n: int = 5, distance: int = 2) -> DataFrame
     """
     signed = materialize(sign_texts(docs, n), "fingerprints")
     distinct = signed.where(F.col("id").isNotNull()).groupBy("fingerprint", "rank").agg(F.min("id").alias("id"))
-    blocks = min(MOST_BLOCKS, target_partitions(docs.sparkSession))
+    blocks = min(MOST_BLOCKS, max(FEWEST_BLOCKS, signed.count() // BLOCK_DOCUMENTS))
     ordered = materialize(distinct.repartitionByRange(blocks, "rank").select(F.spark_partition_id().alias("block"), "id", "fingerprint"), "gray-order")
     classes = connected_components(near_links(ordered, distance)).withColumnRenamed("node", "id")
     component = ordered.join(classes, "id", "left").select("fingerprint", F.coalesce("component", "id").alias("component"))
