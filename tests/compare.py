@@ -8,7 +8,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ["reviews", "product_meta", "news_files", "stop_terms", "search_queries"]
+TABLES = ["reviews", "product_meta", "news_files", "news_sources", "stop_terms", "search_queries"]
 
 
 def duckdb_result(folder: str, sql: str) -> pd.DataFrame:

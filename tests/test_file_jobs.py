@@ -49,13 +49,13 @@ def test_search_files(spark, scratch):
     # Made-up news files, stopwords and query for the test.
     corpus = os.path.join(scratch, "corpus")
     os.makedirs(corpus)
-    write(os.path.join(corpus, "1.txt"), "excerpt  banana\r\nbanana milk\r\ncomment  x\r\n")
-    write(os.path.join(corpus, "2.txt"), "excerpt  cake\ngood night\ncomment  y\n")
+    write(os.path.join(corpus, "1.txt"), "excerpt  harbour\r\nharbour lantern\r\ncomment  x\r\n")
+    write(os.path.join(corpus, "2.txt"), "excerpt  glacier\nquiet valley\ncomment  y\n")
     stop = write(os.path.join(scratch, "stop.txt"), "the\r\nexcerpt\r\ncomment\r\n")
-    query = write(os.path.join(scratch, "query.txt"), "banana milk\nignored line")
+    query = write(os.path.join(scratch, "query.txt"), "harbour lantern\nignored line")
     out = os.path.join(scratch, "result")
     ranked = search_files(spark, corpus, stop, query, out).orderBy("rank").collect()
     assert [r.doc_id for r in ranked] == ["1.txt", "2.txt"]
-    assert ranked[0].line == "banana milk" and ranked[1].score == 0.0
+    assert ranked[0].line == "harbour lantern" and ranked[1].score == 0.0
     lines = [ast.literal_eval(x) for x in read_parts(out)]
-    assert lines[0][0] == "1.txt" and lines[0][2] == "banana milk"
+    assert lines[0][0] == "1.txt" and lines[0][2] == "harbour lantern"

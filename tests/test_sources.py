@@ -25,9 +25,9 @@ def test_document_folder(spark, scratch):
 def test_only_complete_objects_with_a_string_asin_parse(spark):
     from verbarium.sources.products import split_product_records
 
-    good = ["{'asin': 'A', 'price': 3}", '{"asin": "123", "price": "NaN"}', "{'asin': '-1', 'price': 'Infinity', 'x': 1} ", '{"asin": "true story"}']
-    bad = ['{"asin":"A"} trailing', '{"asin":"A"}{"asin":"B"}', '{"asin":"A"}}', "{'asin': 5, 'title': \"'asin': '\"}", r"{'asin': 'A\'s'}", '{"asin":"A","price":NaN}', "[]", "", '{"asin":null}', '{"asin":"A"']
+    good = ["{'asin': 'A', 'price': 3}", '{"asin": "123", "price": "NaN"}', "{'asin': '-1', 'price': 'Infinity', 'x': 1} ", '{"asin": "true story"}', "{'asin': 'true'}", "{'asin': '[x]'}", "{'asin': '{}'}", '{"asin": "5"}']
+    bad = ['{"asin":"A"} trailing', '{"asin":"A"}{"asin":"B"}', '{"asin":"A"}}', "{'asin': 5, 'title': \"'asin': '\"}", r"{'asin': 'A\'s'}", '{"asin":"A","price":NaN}', "[]", "", '{"asin":null}', '{"asin":"A"', "{'asin':'A2'},'b':2", "{'asin':'A'},{'asin':'B'}", '{"asin":true}', '{"asin":["x"]}', '{"asin":{"x":1}}', '[{"asin":"A"}]', '{"asin":1e3}']
     lines = spark.createDataFrame(list(enumerate(good + bad)), "line_id long, record string")
     products, quarantine = split_product_records(lines)
-    assert {r.line_id: r.price for r in products.collect()} == {0: 3.0, 1: None, 2: None, 3: None}
+    assert {r.line_id: r.price for r in products.collect()} == {0: 3.0, **{k: None for k in range(1, len(good))}}
     assert {r.line_id for r in quarantine.collect()} == {*range(len(good), len(good + bad))}

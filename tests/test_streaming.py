@@ -67,3 +67,43 @@ def test_missing_earlier_output_is_an_error(spark, scratch):
         jobs.incremental_search_index(spark, source, stopwords, other)
     index = jobs.incremental_search_index(spark, source, stopwords, work)
     assert {r.term: r.df for r in index.collect()} == {"text": 2, "of": 2, "file": 2}
+
+
+def test_catalogue_keeps_the_newest_line_whatever_arrives_last(spark, scratch):
+    source, work = os.path.join(scratch, "in"), os.path.join(scratch, "work")
+    lines = lambda *rows: spark.createDataFrame(rows, "line_id long, record string").coalesce(1).write.parquet(source, mode="append")
+    lines((5, "{'asin': 'A', 'title': 'new', 'categories': [['x', 'y']]}"), (6, "{'asin': 'B', 'price': 3}"), (7, "cut sho"))
+    jobs.live_product_catalog(spark, source, work)
+    lines((2, "{'asin': 'A', 'title': 'old', 'price': 9.5}"), (9, "{'asin': 'B', 'brand': 'z'}"), (8, "{'asin': 'B', 'price': 4}"), (1, ""))
+    lines((3, "{'asin': 'C'}"), (4, "{'asin': 'C'}"))
+    catalogue = jobs.live_product_catalog(spark, source, work, files_per_batch=1)
+    again = jobs.live_product_catalog(spark, source, work)
+    want = {("A", 5, "new", None, None, (("x", "y"),), 2), ("B", 9, None, "z", None, None, 3), ("C", 4, None, None, None, None, 2)}
+    for table in (catalogue, again):
+        rows = {(r.asin, r.line_id, r.title, r.brand, r.price, r.categories and tuple(map(tuple, r.categories)), r.n_lines) for r in table.collect()}
+        assert rows == want and table.columns == ["asin", "line_id", "title", "brand", "price", "categories", "n_lines"]
+    assert sorted(r.line_id for r in spark.read.parquet(os.path.join(work, "quarantine")).collect()) == [1, 7]
+
+
+def test_a_repeated_batch_starts_from_the_rows_before_it(spark, scratch):
+    base = os.path.join(scratch, "log")
+    rows = lambda *r: spark.createDataFrame(r, "key string, n int")
+    tables.write_changes(rows(("a", 1), ("b", 1)), base, ["key"], 0)
+    tables.write_changes(rows(("a", 2)), base, ["key"], 1)
+    assert {r.key: r.n for r in tables.latest_by_key(spark, base, ["key"], before=1).collect()} == {"a": 1, "b": 1}
+    assert {r.key: r.n for r in tables.latest_by_key(spark, base, ["key"]).collect()} == {"a": 2, "b": 1}
+
+
+def test_alerts_resume_without_loss_or_repeats(spark, scratch):
+    source, work = os.path.join(scratch, "in"), os.path.join(scratch, "work")
+    stopwords = spark.createDataFrame([("the",)], "term string")
+    texts = ["storm at sea\nstorm", "quiet harbour", "the sea storm", "Storm over a harbour", "sea"]
+    queries = spark.createDataFrame([(1, "storm sea storm"), (2, "sea  storm"), (3, "Storm"), (4, "the sea"), (5, ""), (6, "harbour\nsea")], "query_id long, query_text string")
+    files = lambda rows: spark.createDataFrame(rows, "file_name string, content string").write.parquet(source, mode="append")
+    files([(f"f{k}", t) for k, t in enumerate(texts[:2])])
+    first = jobs.news_alerts(spark, source, stopwords, queries, work)
+    assert {tuple(r) for r in first.collect()} == {(1, "f0", 3), (2, "f0", 3), (6, "f1", 1)}
+    files([(f"f{k + 2}", t) for k, t in enumerate(texts[2:])])
+    for _ in range(2):
+        alerts = [tuple(r) for r in jobs.news_alerts(spark, source, stopwords, queries, work).collect()]
+        assert sorted(alerts) == [(1, "f0", 3), (1, "f2", 2), (2, "f0", 3), (2, "f2", 2), (6, "f1", 1), (6, "f3", 1)]

@@ -128,6 +128,20 @@ def ingest_product_meta(spark: SparkSession, folder: str, output: str | None = N
     return spark.read.parquet(f"{base}/products")
 
 
+def load_product_meta_files(spark: SparkSession, input_dir: str, output: str | None = None) -> DataFrame:
+    """Load every plain and gzip JSON Lines file of ``input_dir`` into a typed product table.
+
+    Writes ``products`` and ``quarantine`` (the raw lines that give no product, blank ones included) below
+    ``output`` and returns the products read back.  A line that occurs twice gives two products.
+    """
+    lines = spark.read.text(input_dir).select(F.lit(None).cast("bigint").alias("line_id"), F.col("value").alias("record"))
+    products, quarantine = split_product_records(lines)
+    base = output or fresh_path(spark, "products")
+    quarantine.select("record").write.mode("errorifexists").parquet(f"{base}/quarantine")
+    products.drop("line_id").write.mode("errorifexists").parquet(f"{base}/products")
+    return spark.read.parquet(f"{base}/products")
+
+
 def ingest_reviews(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Validate the review feed into a clean table and a quarantine of unusable rows.
 

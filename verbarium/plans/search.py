@@ -276,6 +276,25 @@ def tfidf_vectorize(spark: SparkSession, folder: str, output: str | None = None)
     return spark.read.parquet(f"{base}/vectors")
 
 
+def search_token_corpus(spark: SparkSession, corpus_path: str, queries: DataFrame, output: str, k: int = 10) -> DataFrame:
+    """Vectorise and search a corpus that :func:`save_token_corpus` wrote; no news file is read.
+
+    Writes the unit ``vectors``, the ``idf`` table and the ``ranking`` below ``output`` and returns the ranking read back.
+    """
+    body = BodyVectors.from_token_corpus(spark, corpus_path)
+    body.idf.write.mode("errorifexists").parquet(f"{output}/idf")
+    body.vectors().write.mode("errorifexists").parquet(f"{output}/vectors")
+    body.search(queries, k).write.mode("errorifexists").parquet(f"{output}/ranking")
+    return spark.read.parquet(f"{output}/ranking")
+
+
+def search_saved_token_corpus(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """Save the news files as a token corpus, then run the body-text search on the saved corpus alone."""
+    path = fresh_path(spark, "token-corpus")
+    save_token_corpus(spark, folder, path)
+    return search_token_corpus(spark, path, Tables(spark, folder).search_queries(), fresh_path(spark, "token-search"), k)
+
+
 def document_keywords(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """The ``k`` highest unit TF-IDF terms of every news file."""
     stats = CorpusStats.from_tables(Tables(spark, folder))

@@ -26,6 +26,7 @@ _QUOTE_ESCAPE = r"(?<!\\)(?:\\\\)*+\\'"
 
 # What a number, a literal, a list or an object leaves when it is read as a string.
 _NOT_A_STRING = r"^(?:[-+0-9.eE]+|true|false|[\[{].*)$"
+_OTHER_TYPES = ("double", "boolean", "array<string>", "map<string,string>")
 
 PRODUCT_COLUMNS = [
     "line_id",
@@ -44,15 +45,16 @@ PRODUCT_COLUMNS = [
 
 
 def _parsed(records: DataFrame, record_col: str) -> DataFrame:
-    # The member after the record is only reached if the record is one complete value.
-    whole = F.concat(F.lit('{"record":'), F.col(record_col), F.lit(',"complete":1}'))
-    parsed = records.withColumn("_w", F.from_json(whole, f"record struct<{PRODUCT_RECORD_SCHEMA}>, complete int", JSON_OPTIONS))
-    asin = F.col("_w.record.asin")
-    # Such an asin is looked at again: under this schema only a string stays null.
-    other = F.from_json(whole, "record struct<asin: double>", JSON_OPTIONS)["record"]["asin"]
-    string = F.when(asin.rlike(_NOT_A_STRING), other.isNull() & ~asin.isin("true", "false") & ~asin.rlike(r"^[\[{]")).otherwise(True)
-    ok = (F.col("_w.complete") == 1) & asin.isNotNull() & ~F.col(record_col).rlike(_QUOTE_ESCAPE) & string
-    return parsed.withColumn("_p", F.col("_w.record")).withColumn("_ok", F.coalesce(ok, F.lit(False)))
+    # Between brackets and followed by an element of our own, the record is one complete value exactly if there are two elements.
+    whole = F.concat(F.lit("["), F.col(record_col), F.lit(',{"complete":1}]'))
+    parsed = records.withColumn("_w", F.from_json(whole, f"array<struct<{PRODUCT_RECORD_SCHEMA}, complete: int>>", JSON_OPTIONS))
+    asin = F.get("_w", F.lit(0))["asin"]
+    # Such an asin is read again as each type that isn't a string: a string is null in all of them.
+    as_type = lambda name: F.get(F.from_json(whole, f"array<struct<asin: {name}>>", JSON_OPTIONS), F.lit(0))["asin"]
+    string = F.when(asin.rlike(_NOT_A_STRING), F.coalesce(*(as_type(t).cast("string") for t in _OTHER_TYPES)).isNull()).otherwise(True)
+    one = (F.size("_w") == 2) & (F.get("_w", F.lit(1))["complete"] == 1)
+    ok = one & asin.isNotNull() & ~F.col(record_col).rlike(_QUOTE_ESCAPE) & string
+    return parsed.withColumn("_p", F.get("_w", F.lit(0))).withColumn("_ok", F.coalesce(ok, F.lit(False)))
 
 
 def _typed(parsed: DataFrame, id_col: str) -> DataFrame:

@@ -14,6 +14,7 @@ REVIEWS_SCHEMA = (
 )
 PRODUCT_META_SCHEMA = "line_id bigint, record string"
 NEWS_FILES_SCHEMA = "file_name string, content string, modified_at timestamp"
+NEWS_SOURCES_SCHEMA = "file_name string, source string, category string"
 STOP_TERMS_SCHEMA = "list_name string, line string"
 SEARCH_QUERIES_SCHEMA = "query_id bigint, query_text string, submitted_at timestamp"
 
@@ -21,6 +22,7 @@ SCHEMAS = {
     "reviews": REVIEWS_SCHEMA,
     "product_meta": PRODUCT_META_SCHEMA,
     "news_files": NEWS_FILES_SCHEMA,
+    "news_sources": NEWS_SOURCES_SCHEMA,
     "stop_terms": STOP_TERMS_SCHEMA,
     "search_queries": SEARCH_QUERIES_SCHEMA,
 }
@@ -52,6 +54,9 @@ class Tables:
     def news_files(self) -> DataFrame:
         return read_table(self.spark, self.folder, "news_files")
 
+    def news_sources(self) -> DataFrame:
+        return read_table(self.spark, self.folder, "news_sources")
+
     def stop_terms(self) -> DataFrame:
         return read_table(self.spark, self.folder, "stop_terms")
 

@@ -18,10 +18,14 @@ from pyspark.sql import functions as F
 from verbarium.operators import tfidf as tw
 from verbarium.operators.reviews import product_order, top_k_ranked
 from verbarium.operators.tokens import document_terms
+from verbarium.plans.stored_index import StoredIndex, add_files
 from verbarium.operators.wordcount import text_lines, words
 from verbarium.session import materialize
+from verbarium.sources.corpus import news_corpus
+from verbarium.sources.lists import query_terms
+from verbarium.sources.products import split_product_records
 from verbarium.sources.reviews import review_date
-from verbarium.sources.tables import NEWS_FILES_SCHEMA, REVIEWS_SCHEMA
+from verbarium.sources.tables import NEWS_FILES_SCHEMA, PRODUCT_META_SCHEMA, REVIEWS_SCHEMA
 from verbarium.streaming.tables import latest_by_key, latest_snapshot, read_batch, run_until_caught_up, write_batch, write_changes
 
 
@@ -120,26 +124,58 @@ def streaming_top_reviewed_products(
 def incremental_search_index(
     spark: SparkSession, source_dir: str, stopwords: DataFrame, work_dir: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Maintain term statistics and the IDF table as news files arrive.
+    """Maintain the search index below ``work_dir`` as news files arrive; returns its current IDF table.
 
-    Each batch appends its documents' term frequencies to ``terms``, merges
-    its document frequencies and document count into ``df`` and ``n``, and
-    the current IDF is ``log10(N / df)`` over the merged tables.
+    ``StoredIndex(spark, work_dir)`` searches it.  Each batch adds its files' term counts and merges their
+    document frequencies and number into those of the index.
     """
     files = read_stream(spark, source_dir, NEWS_FILES_SCHEMA, files_per_batch)
-    terms_dir, df_dir, n_dir = (f"{work_dir}/{name}" for name in ("terms", "df", "n"))
+    _run(files, work_dir, lambda batch, batch_id: add_files(batch, stopwords, work_dir, batch_id), output_mode="append")
+    return StoredIndex(spark, work_dir).idf
+
+
+def live_product_catalog(spark: SparkSession, source_dir: str, work_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Keep one entry per product while metadata lines arrive: ``asin, line_id, title, brand, price, categories, n_lines``.
+
+    The line with the highest ``line_id`` is a product's current one, also if an older line arrives after it;
+    ``n_lines`` counts all its lines.  Each batch updates the products that it names in ``work_dir/output`` and writes lines that don't
+    parse to ``work_dir/quarantine``.
+    """
+    lines = read_stream(spark, source_dir, PRODUCT_META_SCHEMA, files_per_batch)
+    output = f"{work_dir}/output"
+    entry = F.struct("line_id", "title", "brand", "price", "categories")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        docs = batch.select(F.col("file_name").alias("doc_id"), F.col("content").alias("text"))
-        write_batch(tw.term_frequency(document_terms(docs, stopwords), ["doc_id"]), terms_dir, batch_id)
-        df = tw.document_frequency(read_batch(spark, terms_dir, batch_id))
-        n = docs.agg(F.count(F.lit(1)).alias("n"))
+        products, unreadable = split_product_records(batch)
+        write_batch(unreadable, f"{work_dir}/quarantine", batch_id)
+        changed = products.groupBy("asin").agg(F.max_by(entry, "line_id").alias("entry"), F.count(F.lit(1)).alias("n_lines"))
         if batch_id:
-            df = df.unionByName(read_batch(spark, df_dir, batch_id - 1)).groupBy("term").agg(F.sum("df").alias("df"))
-            n = n.unionByName(read_batch(spark, n_dir, batch_id - 1)).agg(F.sum("n").alias("n"))
-        write_batch(df, df_dir, batch_id)
-        write_batch(n, n_dir, batch_id)
+            known = latest_by_key(spark, output, ["asin"], before=batch_id).select("asin", F.col("entry").alias("old"), F.col("n_lines").alias("n_old"))
+            newer = F.when(F.col("old.line_id") > F.col("entry.line_id"), F.col("old")).otherwise(F.col("entry"))
+            changed = changed.join(known, "asin", "left").select("asin", newer.alias("entry"), (F.col("n_lines") + F.coalesce("n_old", F.lit(0))).alias("n_lines"))
+        write_changes(changed, output, ["asin"], batch_id)
+
+    _run(lines, work_dir, handle, output_mode="append")
+    return latest_by_key(spark, output, ["asin"]).select("asin", "entry.*", "n_lines")
+
+
+def news_alerts(
+    spark: SparkSession, source_dir: str, stopwords: DataFrame, queries: DataFrame, work_dir: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """Report every arriving news file that contains all terms of a stored query: ``query_id, doc_id, n_hits``.
+
+    The queries are indexed by term, so a batch's terms find the queries that they answer, not the other way
+    round.  ``n_hits`` counts the file's uses of the query's terms.  Each batch adds its alerts to ``work_dir/output``.
+    """
+    files = read_stream(spark, source_dir, NEWS_FILES_SCHEMA, files_per_batch)
+    terms = query_terms(queries).select("query_id", "term").distinct()
+    wanted = materialize(terms.join(terms.groupBy("query_id").agg(F.count(F.lit(1)).alias("n_terms")), "query_id"), "query-index")
+    output = f"{work_dir}/output"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        tf = tw.term_frequency(document_terms(news_corpus(batch), stopwords), ["doc_id"])
+        found = tf.join(wanted, "term").groupBy("query_id", "doc_id", "n_terms").agg(F.count(F.lit(1)).alias("n_found"), F.sum("tf").alias("n_hits"))
+        write_batch(found.where("n_found = n_terms").select("query_id", "doc_id", "n_hits"), output, batch_id)
 
     _run(files, work_dir, handle, output_mode="append")
-    n = latest_snapshot(spark, n_dir)
-    return tw.idf_table(latest_snapshot(spark, df_dir), n.select(F.first("n")).scalar())
+    return spark.read.parquet(output).select("query_id", "doc_id", "n_hits")

@@ -56,10 +56,21 @@ def _newest_batch(table: DataFrame) -> int:
     return table.agg(F.max("batch")).first()[0] or 0
 
 
-def latest_by_key(spark: SparkSession, base: str, keys: list[str], every: int = COMPACT_EVERY) -> DataFrame:
-    """Current rows of a changelog: the row of the newest batch for every key."""
+def newest_batch(spark: SparkSession, base: str) -> int:
+    """The number of the newest batch of a table."""
+    return _newest_batch(spark.read.parquet(base))
+
+
+def latest_by_key(spark: SparkSession, base: str, keys: list[str], every: int = COMPACT_EVERY, before: int | None = None) -> DataFrame:
+    """Current rows of a changelog: the row of the newest batch for every key.
+
+    With ``before``, the rows as they were when that batch began, also if it has been written by an earlier attempt.
+    """
     log = spark.read.parquet(base)
-    newest = _newest_batch(log)
+    if before is not None:
+        read_batch(spark, base, before - 1)  # a missing batch is an error
+        log = log.where(F.col("batch") < before)
+    newest = _newest_batch(log) if before is None else before - 1
     return _newest_rows(log.where(F.col("batch") >= newest - newest % every), keys)
 
 
