@@ -20,12 +20,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from verbarium.llm.components import connected_components
-from verbarium.llm.texts import blank_separated_hashes, hash_filter, may_contain, mix, ngram_hashes, row_slices, without_ids
+from verbarium.llm.texts import blank_separated_hashes, filter_bits, hash_filter, may_contain, mix, ngram_hashes, row_slices, without_ids
 from verbarium.session import materialize
 
 #: Buckets of the table that ranks n-grams by frequency; 4 MB at any corpus size.
 FREQUENCY_BUCKETS = 1 << 20
 BLOCK = 1 << 16
+#: Entries of one n-gram on either side of a join key.
+SIDE = 1000
 #: Bits of the filter for prefix n-grams that occur twice; 16 MB at any corpus size.
 SHARED_BITS = 1 << 27
 #: Fewest 64-bit words of parities per set; longer sets have a bit per n-gram or more.
@@ -170,8 +172,8 @@ def verified(docs: DataFrame, pairs: DataFrame, n: int, percent: int) -> DataFra
     Sets are built only for documents that occur in a pair.
     """
     pairs = materialize(pairs, "pairs")
-    ends = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct()
-    wanted = docs.sparkSession.sparkContext.broadcast(hash_filter(ends.select(F.xxhash64("id").alias("h")), "h"))
+    ends = materialize(pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct(), "ends")
+    wanted = docs.sparkSession.sparkContext.broadcast(hash_filter(ends.select(F.xxhash64("id").alias("h")), "h", filter_bits(ends.count())))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -195,6 +197,26 @@ def verified(docs: DataFrame, pairs: DataFrame, n: int, percent: int) -> DataFra
     return pairs.select("a", "b").join(of_a, "a").join(of_b, "b").mapInArrow(compare, "a long, b long")
 
 
+def pairs_across(placed: DataFrame, side: int = SIDE) -> DataFrame:
+    """Pairs of entries (``gram, id, size, at, component``) with one n-gram in different components, as ``id_a``, ``id_b`` and so on.
+
+    Entries outside an n-gram's largest component are joined with all others.  A family of
+    near copies so isn't compared with itself, however large it is.  Both sides are cut into blocks of about ``side`` entries, each two of which are a key of their own.
+    """
+    grouped = placed.groupBy("gram", "component").agg(F.count("*").alias("n")).groupBy("gram")
+    spread = grouped.agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.sum("n").alias("all"), F.max("n").alias("most")).where("all > most")
+    blocks = lambda n: F.ceil(n / side).cast("int")
+    entries = placed.join(spread.select("gram", "largest", blocks(F.col("all") - F.col("most")).alias("blocks_a"), blocks(F.col("all")).alias("blocks_b")), "gram")
+
+    def one(x: str, other: str) -> DataFrame:
+        own = F.pmod(F.xxhash64("id"), F.col(f"blocks_{x}")).cast("int").alias(f"block_{x}")
+        each = F.explode(F.sequence(F.lit(0), F.col(f"blocks_{other}") - 1)).alias(f"block_{other}")
+        return entries.select("gram", own, each, *(F.col(c).alias(f"{c}_{x}") for c in ("id", "size", "at", "component")), (F.col("component") == F.col("largest")).alias(f"in_{x}"))
+
+    joined = one("a", "b").where("not in_a").join(one("b", "a"), ["gram", "block_a", "block_b"])
+    return joined.where("component_a != component_b and (in_b or id_a < id_b)")
+
+
 def similar_text_classes(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """Classes of documents connected by links: ``id, size, component`` for every row of ``docs`` (``id, text``).
 
@@ -236,10 +258,7 @@ def similar_text_classes(docs: DataFrame, n: int = 5, percent: int = 80) -> Data
 
     placed = shared.select("gram", "id", "size", "at").join(known.withColumnRenamed("node", "id"), "id", "left")
     placed = materialize(placed.withColumn("component", F.coalesce("component", "id")), "placed")
-    mixed = placed.groupBy("gram").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo != hi").select("gram")
-    open_entries = placed.join(mixed, "gram", "left_semi")
-    left, right = (open_entries.select("gram", *(F.col(c).alias(f"{k}_{x}") for c, k in (("id", "id"), ("size", "size"), ("at", "at"), ("component", "in")))) for x in "ab")
-    across = left.join(right, "gram").where((F.col("id_a") < F.col("id_b")) & (F.col("in_a") != F.col("in_b")) & _may_link(percent))
+    across = pairs_across(placed).where(_may_link(percent))
     more = verified(docs, candidates(across.select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))), n, percent)
     classes = connected_components(links.unionByName(more))
 

@@ -102,10 +102,15 @@ def ngram_hashes(words: np.ndarray, n: int) -> np.ndarray:
     return out
 
 
-def hash_filter(values: DataFrame, column: str, bits: int = 1 << 23) -> np.ndarray:
+def filter_bits(count: int) -> int:
+    """Bits of a filter for ``count`` hashes: 16 for each, so that few others pass, within 128 KB and 128 MB."""
+    return 1 << min(30, max(20, (16 * count).bit_length()))
+
+
+def hash_filter(values: DataFrame, column: str, bits: int) -> np.ndarray:
     """A bit per hash bucket that ``values[column]`` (64-bit hashes) reaches.
 
-    The table has ``bits`` bits at any input size, so it can be sent to every
+    The table has ``bits`` bits (see :func:`filter_bits`), so it can be sent to every
     worker.  It only spares later joins rows that can't match: a set bit
     proves nothing, a clear one proves absence.
     """
@@ -126,13 +131,13 @@ def may_contain(table: np.ndarray, values: np.ndarray) -> np.ndarray:
     return (table[bucket >> np.uint64(6)] >> (bucket & np.uint64(63))) & np.uint64(1) != 0
 
 
-def without_ids(docs: DataFrame, dropped: DataFrame, column: str = "doc_id", bits: int = 1 << 27) -> DataFrame:
-    """Rows of ``docs`` whose id isn't in ``dropped``, which has ids alone; null ids stay.
+def without_ids(docs: DataFrame, dropped: DataFrame, column: str = "doc_id") -> DataFrame:
+    """Rows of ``docs`` whose id isn't in ``dropped``, a stored table of ids alone; null ids stay.
 
-    A fixed-size filter tells for most rows that they stay, so they aren't
+    A filter sized by the dropped ids tells for most rows that they stay, so they aren't
     shuffled.  Only the others meet ``dropped`` in a join.
     """
-    table = docs.sparkSession.sparkContext.broadcast(hash_filter(dropped.select(F.xxhash64(column).alias("h")), "h", bits))
+    table = docs.sparkSession.sparkContext.broadcast(hash_filter(dropped.select(F.xxhash64(column).alias("h")), "h", filter_bits(dropped.count())))
 
     @F.pandas_udf("boolean")
     def may_go(ids: pd.Series) -> pd.Series:
