@@ -46,7 +46,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     Shorter items, such as a one-word answer, say nothing about where a document comes from.
     """
     _, hits = find_passages(docs, queries.benchmark_items(spark, sf_dir), length=10)
-    found = hits.where("length = 10").select("doc_id").distinct()
+    found = hits.where("length >= 10").select("doc_id").distinct()
     return without_ids(docs, materialize(found, "contaminated")).select(*docs.columns)
 
 
