@@ -64,3 +64,19 @@ def test_facets_of_the_news_corpus(spark, data_dir):
     n_files = spark.read.parquet(f"{folder}/news_files.parquet").count()
     n_hits = reports.batch_search_top_documents(spark, folder).where("score > 0").count()
     assert {(r["facet"], r["d"], r["h"]) for r in report} == {("source", n_files, n_hits), ("category", n_files, n_hits)}
+
+
+def test_complaints_of_a_category(spark):
+    products = spark.createDataFrame(
+        [("P1", [["Music", "Strings"], ["Music", None], None]), ("P1", [["Music"]]), ("P2", [["Music", "Gear"]]), ("P3", None)],
+        "asin string, categories array<array<string>>",
+    )
+    rows = [
+        ("P1", 1.0, "broken, broken string"), ("P1", 2.0, "broken the sound"), ("P1", 5.0, "lovely sound"), ("P1", 3.0, "middling"), ("P1", None, "unrated"),
+        ("P2", 1.0, None), ("P2", 4.0, "sound broken"), ("P2", 4.0, ""), ("P3", 1.0, "lost"), (None, 1.0, "lost"), ("P9", 1.0, "lost"),
+    ]
+    reviews = spark.createDataFrame(rows, "asin string, overall double, review_text string")
+    found = reports.complaint_terms(reviews, products, spark.createDataFrame([("the",)], "term string"), k=2)
+    assert sorted(tuple(r) for r in found.collect()) == [
+        ("Music", 1, "broken", 2, 0.333333), ("Music", 2, "string", 1, 0.333333), ("Strings", 1, "broken", 2, 1.0), ("Strings", 2, "string", 1, 0.5),
+    ]

@@ -1,5 +1,6 @@
 """Streaming jobs resume after a stop without losing or double-counting rows."""
 
+import collections
 import os
 import shutil
 
@@ -107,3 +108,15 @@ def test_alerts_resume_without_loss_or_repeats(spark, scratch):
     for _ in range(2):
         alerts = [tuple(r) for r in jobs.news_alerts(spark, source, stopwords, queries, work).collect()]
         assert sorted(alerts) == [(1, "f0", 3), (1, "f2", 2), (2, "f0", 3), (2, "f2", 2), (6, "f1", 1), (6, "f3", 1)]
+
+
+def test_copies_are_found_however_late_they_arrive(spark, scratch):
+    source, work = os.path.join(scratch, "in"), os.path.join(scratch, "work")
+    odd = [("r2", "P", 3.0, 51), ("R2", "P", 3.0, 50), ("r3", None, None, 10)]
+    for rows in (ROWS, ROWS[:1], odd, ROWS[2:4] + odd):
+        reviews(spark, rows).write.parquet(source, mode="append")
+        found = jobs.unique_reviews(spark, source, work, files_per_batch=2)
+    want = collections.Counter(ROWS + ROWS[:1] + odd + ROWS[2:4] + odd)
+    assert found.columns[-1] == "n_deliveries" and len(found.columns) == 10
+    assert {(r.reviewer_id, r.asin, r.overall, r.unix_review_time): r.n_deliveries for r in found.collect()} == want
+    assert found.count() == len(want)

@@ -87,11 +87,11 @@ def review_stats_by_reviewer(reviews: DataFrame) -> DataFrame:
     )
 
 
-def categories_of(products: DataFrame) -> DataFrame:
-    """``(line_id, category)``: every distinct string of a line's category paths."""
+def categories_of(products: DataFrame, key: str = "line_id") -> DataFrame:
+    """``(key, category)``: every distinct string of a line's category paths."""
     paths = F.filter(F.col("categories"), lambda path: path.isNotNull())
     names = F.filter(F.flatten(paths), lambda name: name.isNotNull())
-    return products.select("line_id", F.explode(F.array_distinct(names)).alias("category"))
+    return products.select(key, F.explode(F.array_distinct(names)).alias("category"))
 
 
 def helpfulness_by_product(reviews: DataFrame, key: str = "asin") -> DataFrame:

@@ -27,13 +27,14 @@ def line_tokens(docs: DataFrame, stopwords: DataFrame | None) -> DataFrame:
     return _drop_stopwords(toks.where(F.length("term") >= 2), stopwords)
 
 
-def document_terms(docs: DataFrame, stopwords: DataFrame | None) -> DataFrame:
-    """``(doc_id, term)``: kept tokens of every document, one row per use.
+def document_terms(docs: DataFrame, stopwords: DataFrame | None, once: bool = False) -> DataFrame:
+    """``(doc_id, term)``: kept tokens of every document, one row per use, or with ``once`` one per row of ``docs``.
 
     Tokens never span a line end, so the whole text is tokenised at once
     without cutting it into lines first.
     """
-    toks = docs.select("doc_id", F.explode(search_tokens(F.coalesce(F.col("text"), F.lit("")))).alias("term"))
+    found = search_tokens(F.coalesce(F.col("text"), F.lit("")))
+    toks = docs.select("doc_id", F.explode(F.array_distinct(found) if once else found).alias("term"))
     return _drop_stopwords(toks.where(F.length("term") >= 2), stopwords)
 
 

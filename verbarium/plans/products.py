@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from verbarium.functions.literals import literal_to_json
 from verbarium.functions.text import python_number_literal, python_str_literal
 from verbarium.operators import reviews as rv
 from verbarium.session import fresh_path, materialize
@@ -128,6 +129,21 @@ def ingest_product_meta(spark: SparkSession, folder: str, output: str | None = N
     return spark.read.parquet(f"{base}/products")
 
 
+def recover_product_meta(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Recover products from metadata lines that aren't JSON but complete dictionary literals, such as lines with ``None``.
+
+    Takes the lines that :func:`ingest_product_meta` sets aside.  Writes ``products`` and, with ``line_id`` and the raw record, the lines that
+    remain ``unreadable`` below ``output`` and returns the products read back.  Nothing is guessed: a line cut short stays unreadable.
+    """
+    _, quarantine = split_product_records(Tables(spark, folder).product_meta())
+    rewritten = materialize(quarantine.withColumn("json", literal_to_json("record")), "literals")
+    products, unreadable = split_product_records(rewritten, record_col="json", raw_col="record")
+    base = output or fresh_path(spark, "recovered")
+    unreadable.write.mode("errorifexists").parquet(f"{base}/unreadable")
+    products.write.mode("errorifexists").parquet(f"{base}/products")
+    return spark.read.parquet(f"{base}/products")
+
+
 def load_product_meta_files(spark: SparkSession, input_dir: str, output: str | None = None) -> DataFrame:
     """Load every plain and gzip JSON Lines file of ``input_dir`` into a typed product table.
 

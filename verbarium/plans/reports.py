@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verbarium.operators.reviews import top_k_per_group
+from verbarium.operators.reviews import categories_of, top_k_per_group
 from verbarium.operators.tokens import document_terms
 from verbarium.plans.search import batch_search_top_documents
 from verbarium.session import materialize
@@ -66,6 +66,26 @@ def rising_terms(files: DataFrame, stopwords: DataFrame, k: int = 20) -> DataFra
     return top_k_per_group(rising, ["month"], [F.desc("rise"), F.asc("term")], k).select("month", "rank", "term", "df", "rise")
 
 
+def complaint_terms(reviews: DataFrame, products: DataFrame, stopwords: DataFrame, k: int = 20) -> DataFrame:
+    """``(category, rank, term, n_low, excess)``: the terms that a category's reviews of one or two stars use far more than those of four or five.
+
+    ``excess`` is the difference between the shares of both groups' reviews that contain the term.  Uses are counted per product before
+    they meet its categories, so a review isn't repeated for each of them.
+    """
+    low, high = F.col("overall").isin(1.0, 2.0), F.col("overall").isin(4.0, 5.0)
+    rated = reviews.where(F.col("asin").isNotNull() & (low | high)).select(F.struct("asin", low.alias("low")).alias("doc_id"), F.col("review_text").alias("text"))
+    members = materialize(categories_of(products, "asin").distinct(), "members")
+    is_low = F.col("doc_id.low")
+    counted = [F.count_if(is_low).alias("n_low"), F.count_if(~is_low).alias("n_high")]
+    asin = F.col("doc_id.asin").alias("asin")
+    sizes = rated.groupBy(asin).agg(*counted).join(members, "asin").groupBy("category").agg(F.sum("n_low").alias("all_low"), F.sum("n_high").alias("all_high"))
+    uses = document_terms(rated, stopwords, once=True).groupBy(asin, "term").agg(*counted).join(members, "asin")
+    uses = uses.groupBy("category", "term").agg(F.sum("n_low").alias("n_low"), F.sum("n_high").alias("n_high")).where("n_low > 0")
+    share = lambda n, of: F.coalesce(F.try_divide(n, of), F.lit(0.0))
+    scored = uses.join(sizes, "category").withColumn("excess", F.round(share("n_low", "all_low") - share("n_high", "all_high"), 6)).where("excess > 0")
+    return top_k_per_group(scored, ["category"], [F.desc("excess"), F.asc("term")], k).select("category", "rank", "term", "n_low", "excess")
+
+
 def hits_by_source(files: DataFrame, sources: DataFrame, hits: DataFrame) -> DataFrame:
     """``(facet, value, n_documents, n_hits, n_queries, best_rank)`` per publisher and per section; null is a value.
 
@@ -95,6 +115,12 @@ def category_report(spark: SparkSession, folder: str) -> DataFrame:
     return summarise_categories(parse_product_records(tables.product_meta()), tables.reviews())
 
 
+def complaint_terms_by_category(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
+    """What buyers complain about in every product category."""
+    tables = Tables(spark, folder)
+    return complaint_terms(tables.reviews(), parse_product_records(tables.product_meta()), stopword_terms(tables.stop_terms(), "default"), k)
+
+
 def trending_news_terms(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     """The 20 terms of every month whose share of the news rose most since the month before."""
     tables = Tables(spark, folder)

@@ -85,11 +85,14 @@ def parse_product_records(records: DataFrame, id_col: str = "line_id", record_co
 
 
 def split_product_records(
-    records: DataFrame, id_col: str = "line_id", record_col: str = "record"
+    records: DataFrame, id_col: str = "line_id", record_col: str = "record", raw_col: str | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """``(products, quarantine)``: typed rows and the raw lines that give none."""
+    """``(products, quarantine)``: typed rows and the raw lines that give none.
+
+    Where ``record_col`` was made from another column, ``raw_col`` names that one.
+    """
     parsed = _parsed(records, record_col)
-    quarantine = parsed.where(~F.col("_ok")).select(F.col(id_col).alias("line_id"), F.col(record_col).alias("record"))
+    quarantine = parsed.where(~F.col("_ok")).select(F.col(id_col).alias("line_id"), F.col(raw_col or record_col).alias("record"))
     return _typed(parsed, id_col), quarantine
 
 

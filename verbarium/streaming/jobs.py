@@ -159,6 +159,32 @@ def live_product_catalog(spark: SparkSession, source_dir: str, work_dir: str, fi
     return latest_by_key(spark, output, ["asin"]).select("asin", "entry.*", "n_lines")
 
 
+def unique_reviews(spark: SparkSession, source_dir: str, work_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Keep one row per distinct review, with the number of its deliveries in ``n_deliveries``, while reviews arrive.
+
+    Reviews are the same if all their columns are.  Each batch adds the reviews that are new to ``work_dir/reviews`` and updates
+    ``work_dir/deliveries``, which knows reviews by a SHA-256 fingerprint only.  So a copy is found however late it
+    arrives, and no text is read or kept in memory for it.
+    """
+    reviews = read_stream(spark, source_dir, REVIEWS_SCHEMA, files_per_batch)
+    stored, deliveries = f"{work_dir}/reviews", f"{work_dir}/deliveries"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        content = F.sha2(F.to_json(F.struct(*reviews.columns)), 256)
+        rows = batch.withColumn("fingerprint", content)
+        changed = rows.groupBy("fingerprint").agg(F.count(F.lit(1)).alias("n_deliveries"))
+        if batch_id:
+            known = latest_by_key(spark, deliveries, ["fingerprint"], before=batch_id)
+            rows = rows.join(known, "fingerprint", "left_anti")
+            earlier = known.withColumnRenamed("n_deliveries", "n")
+            changed = changed.join(earlier, "fingerprint", "left").select("fingerprint", (F.col("n_deliveries") + F.coalesce("n", F.lit(0))).alias("n_deliveries"))
+        write_batch(rows.dropDuplicates(["fingerprint"]), stored, batch_id)
+        write_changes(changed, deliveries, ["fingerprint"], batch_id)
+
+    _run(reviews, work_dir, handle, output_mode="append")
+    return spark.read.parquet(stored).join(latest_by_key(spark, deliveries, ["fingerprint"]), "fingerprint").select(*reviews.columns, "n_deliveries")
+
+
 def news_alerts(
     spark: SparkSession, source_dir: str, stopwords: DataFrame, queries: DataFrame, work_dir: str, files_per_batch: int | None = None
 ) -> DataFrame:
