@@ -2,6 +2,7 @@
 
 import plain
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 
@@ -43,3 +44,12 @@ def test_texts_lose_only_repeated_lines(spark, folder):
     lines = [line for text in texts.values() for line in text.split("\n")]
     assert lines.count("the house of the rising sun and the sea is near to it") == 1
     assert plain.sha(texts[30]) == plain.sha(f"the house of the rising sun and the sea is near to it 5\n{' '.join(f'the w25q{j} of' for j in range(30))}")
+
+
+def test_extra_columns_pass_all_stages(spark, folder):
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    names = ["quality", "n_lines", "n_dropped", "doc", "of", "dropped", "others", "component"]
+    docs = docs.withColumns({x: F.lit("old") for x in names})
+    for _, stage in corpus_pipeline.STAGES:
+        docs = stage(spark, docs, folder).cache()
+        assert {tuple(r[x] for x in names) for r in docs.collect()} == {("old",) * len(names)}

@@ -17,6 +17,8 @@ LENGTHS = (1, 2, 3)
 UNKNOWN = "und"
 #: Code points of one text that are hashed at a time.
 STRIDE = 1 << 20
+#: Texts that are scored at once.
+SCORED = 256
 
 
 class LanguageModel(NamedTuple):
@@ -43,6 +45,19 @@ def ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
     return seen, total[seen]
 
 
+def score_languages(texts: list[str], model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
+    """The index of each text's likeliest language and its posterior probability; texts aren't empty.
+
+    The texts' n-gram counts form a sparse matrix, row after row, that is multiplied with the weights at once.
+    """
+    rows = [ngram_counts(text) for text in texts]
+    buckets, n = (np.concatenate(part) for part in zip(*rows))
+    starts = np.cumsum([0, *(len(seen) for seen, _ in rows[:-1])])
+    logs = model.prior[:, None] + np.add.reduceat(model.weights[:, buckets] * n, starts, axis=1)
+    shares = np.exp(logs - logs.max(axis=0))
+    return shares.argmax(axis=0), shares.max(axis=0) / shares.sum(axis=0)
+
+
 def train(samples: DataFrame) -> LanguageModel:
     """Count n-grams per language over all rows of ``samples`` (``text, lang``).
 
@@ -77,26 +92,23 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     ``score`` is the predicted language's posterior probability.  A text without a
     letter, a null text, and any text under a model without languages give ``und`` and 0.
+    Of equally likely languages the first by name is given.  Texts count whole: long ones are hashed
+    in parts, and a batch holds a bounded number of them.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def predict(text: str | None) -> tuple[str, float]:
-        languages, prior, weights = shared.value
-        if not text or not languages or not any(map(str.isalpha, text)):
-            return UNKNOWN, 0.0
-        seen, n = ngram_counts(text)
-        logs = prior + weights[:, seen] @ n
-        shares = np.exp(logs - logs.max())
-        best = int(shares.argmax())
-        return languages[best], float(shares[best] / shares.sum())
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        languages = shared.value.languages
         for batch in batches:
             for part in row_slices(batch):
-                found = [predict(x) for x in part.column("text").to_pylist()]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array([x for x, _ in found], pa.string()), pa.array([x for _, x in found], pa.float64())],
-                    ["doc_id", "lang_pred", "score"],
-                )
+                texts = part.column("text").to_pylist()
+                found, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
+                known = [k for k, text in enumerate(texts) if languages and text and any(map(str.isalpha, text))]
+                for start in range(0, len(known), SCORED):
+                    at = known[start : start + SCORED]
+                    best, scores[at] = score_languages([texts[k] for k in at], shared.value)
+                    for k, language in zip(at, best):
+                        found[k] = languages[language]
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(found, pa.string()), pa.array(scores)], ["doc_id", "lang_pred", "score"])
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, lang_pred string, score double")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from verbarium.llm.texts import BLANKS, ascii_lower, bind
+from verbarium.llm.texts import BLANKS, ascii_lower, bind, set_aside
 from verbarium.session import materialize
 
 
@@ -59,9 +59,10 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 10, keep_first: bool = Fa
     lines, gone = lines_of(F.col("text")), F.coalesce("dropped", F.array().cast("array<int>"))
     stay = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
     text = bind(lines, lambda all_lines: F.array_join(F.transform(stay, lambda at: all_lines[at]), "\n"))
-    joined = docs.withColumn("doc", name).join(dropped.withColumnRenamed("doc", "of"), F.col("doc").eqNullSafe(F.col("of")), "left")
+    joined = set_aside(docs).withColumn("doc", name).join(dropped.withColumnRenamed("doc", "of"), F.col("doc").eqNullSafe(F.col("of")), "left")
+    left = F.when(F.col("dropped").isNull(), F.coalesce("text", F.lit(""))).otherwise(text)
     return joined.select(
-        *(F.when(F.col("dropped").isNull(), F.coalesce("text", F.lit(""))).otherwise(text).alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns),
+        *(left.alias("text") if c == "text" else F.col("others").getField(c).alias(c) for c in docs.columns),
         F.size(lines).cast("long").alias("n_lines"),
         F.size(gone).cast("long").alias("n_dropped"),
     )

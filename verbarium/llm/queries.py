@@ -35,8 +35,10 @@ def shards_by_bytes(spark: SparkSession, sf_dir: str, shards: int = 8) -> DataFr
         F.col("doc_id").alias("id"), (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
         F.length(text).alias("chars"), "source", "lang",
     )
+    rows = materialize(rows, "document-sizes")
+    total = rows.agg(F.sum("size")).first()[0] or 0
     axes = [F.col("id"), F.col("chars"), sharding.category(F.col("source")), sharding.category(F.col("lang"))]
-    sharded = sharding.kd_shards(rows, axes, (shards - 1).bit_length()).select("id", "size", "text_crc32", "shard")
+    sharded = sharding.kd_shards(rows, axes, max(1, -(-total // shards))).select("id", "size", "text_crc32", "shard")
     return sharding.shard_slots(sharded).select(
         F.col("id").alias("doc_id"), "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )

@@ -59,12 +59,14 @@ def _medians(points: DataFrame, whole: dict, axes: int) -> DataFrame:
     return cuts.select("node", "axis", F.when(right, F.col("low")).otherwise(F.col("high")).alias("cut"), right.alias("cut_right"))
 
 
-def kd_shards(rows: DataFrame, axes: list[Column], depth: int) -> DataFrame:
-    """Add ``shard`` (0 to ``2 ** depth`` - 1) to ``rows`` (with ``id`` and ``size``).
+def kd_shards(rows: DataFrame, axes: list[Column], leaf_bytes: int) -> DataFrame:
+    """Add ``shard``, from 0, to ``rows`` (with ``id`` and ``size``); shards hold about ``leaf_bytes`` at most.
 
     All rows start in one node.  Each level cuts every node at the weighted median
     of ``size`` along its widest axis, measured as a share of the whole table's
-    width.  :func:`tree_depth` gives the levels for a wanted shard size.
+    width.  Halves are near equal, so all nodes reach ``leaf_bytes`` at the same
+    level (see :func:`tree_depth`), and shards are a power of two.  A row larger than that has a shard of its own at best.
+    A column of ``rows`` named ``shard`` is replaced; other names are free.
 
     Axes are numeric; null counts as -1.  Ties, such as one source with a third of all rows,
     are spread by a fraction derived from the id, so that a cut can pass through them;
@@ -73,14 +75,16 @@ def kd_shards(rows: DataFrame, axes: list[Column], depth: int) -> DataFrame:
     """
     fraction = F.pmod(F.xxhash64("id"), F.lit(1 << 40)) / F.lit(float(1 << 40))
     places = F.array(*(F.coalesce(a.cast("double"), F.lit(-1.0)) + fraction for a in axes))
-    points = materialize(rows.select("*", places.alias("axes"), F.lit(1).cast("long").alias("node")), "points")
-    whole = points.agg(*(f(F.get("axes", F.lit(k))).alias(f"{f.__name__}{k}") for f in (F.min, F.max) for k in range(len(axes)))).first().asDict()
+    rows = rows.drop("shard")
+    points = materialize(rows.select(F.struct("*").alias("row"), F.col("size"), places.alias("axes"), F.lit(1).cast("long").alias("node")), "points")
+    whole = points.agg(F.sum("size").alias("bytes"), *(f(F.get("axes", F.lit(k))).alias(f"{f.__name__}{k}") for f in (F.min, F.max) for k in range(len(axes)))).first().asDict()
     whole = {name: value or 0.0 for name, value in whole.items()}
+    depth = tree_depth(int(whole["bytes"]), leaf_bytes)
     for _ in range(depth):
         cuts = _medians(points, whole, len(axes))
         right = F.coalesce(((_on_axis() > F.col("cut")) | (F.col("cut_right") & (_on_axis() == F.col("cut")))).cast("int"), F.lit(0))
         points = points.join(F.broadcast(cuts), "node", "left").withColumn("node", F.col("node") * 2 + right).drop("axis", "cut", "cut_right")
-    return points.select(*rows.columns, (F.col("node") - (1 << depth)).cast("int").alias("shard"))
+    return points.select("row.*", (F.col("node") - (1 << depth)).cast("int").alias("shard"))
 
 
 def shard_slots(sharded: DataFrame) -> DataFrame:

@@ -131,6 +131,16 @@ def may_contain(table: np.ndarray, values: np.ndarray) -> np.ndarray:
     return (table[bucket >> np.uint64(6)] >> (bucket & np.uint64(63))) & np.uint64(1) != 0
 
 
+def set_aside(docs: DataFrame) -> DataFrame:
+    """``doc_id, text`` and ``others``, a struct of all columns but the text, so that no name of theirs meets a result's."""
+    return docs.select("doc_id", "text", F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("others"))
+
+
+def put_back(changed: DataFrame, columns: list[str]) -> DataFrame:
+    """The ``columns`` that :func:`set_aside` packed, with the text as it is now."""
+    return changed.select(*(F.col("text") if c == "text" else F.col("others").getField(c).alias(c) for c in columns))
+
+
 def without_ids(docs: DataFrame, dropped: DataFrame, column: str = "doc_id") -> DataFrame:
     """Rows of ``docs`` whose id isn't in ``dropped``, a stored table of ids alone; null ids stay.
 
