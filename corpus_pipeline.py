@@ -15,13 +15,13 @@ from verbarium.llm.decontamination import find_passages
 from verbarium.llm.line_dedup import drop_shared_lines
 from verbarium.llm.ngram_join import similar_text_classes
 from verbarium.llm.quality import judge_quality
-from verbarium.llm.texts import without_ids
+from verbarium.llm.texts import put_back, set_aside, without_ids
 from verbarium.session import materialize
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that pass every quality rule."""
-    return judge_quality(docs).where("quality.kept").select(*docs.columns)
+    return put_back(judge_quality(set_aside(docs)).where("quality.kept"), docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,8 +29,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     One copy stays, so that a group of equal documents keeps one of them whole.  Documents without a word left are dropped.
     """
-    kept = drop_shared_lines(docs, min_docs=10, keep_first=True).where(F.col("text").rlike(r"[^ \t-\r]"))
-    return kept.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
+    kept = drop_shared_lines(set_aside(docs), min_docs=10, keep_first=True).where(F.col("text").rlike(r"[^ \t-\r]"))
+    return put_back(kept, docs.columns).withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
