@@ -8,7 +8,7 @@ import pytest
 
 from verbarium.plans.corpus import word_count_files
 from verbarium.plans.products import rank_products_files
-from verbarium.plans.search import search_files
+from verbarium.plans.search import search_body_files, search_files, vectorize_files
 
 
 def write(path, text):
@@ -59,3 +59,18 @@ def test_search_files(spark, scratch):
     assert ranked[0].line == "harbour lantern" and ranked[1].score == 0.0
     lines = [ast.literal_eval(x) for x in read_parts(out)]
     assert lines[0][0] == "1.txt" and lines[0][2] == "harbour lantern"
+
+
+def test_body_search_and_vectors_of_files(spark, scratch):
+    # Made-up news files, stopwords and query for the test.
+    corpus = os.path.join(scratch, "corpus")
+    os.makedirs(corpus)
+    write(os.path.join(corpus, "1.txt"), "excerpt  x\ntext     Lantern, lantern the quay\ncomment  glacier\n")
+    write(os.path.join(corpus, "2.txt"), "excerpt  lantern\ntext     glacier the quay\ncomment  y\n")
+    stop = write(os.path.join(scratch, "stop.txt"), "the\r\n")
+    query = write(os.path.join(scratch, "query.txt"), "lantern")
+    search_body_files(spark, corpus, stop, query, os.path.join(scratch, "found"))
+    assert [ast.literal_eval(x) for x in read_parts(os.path.join(scratch, "found"))] == [("1.txt", 1.0), ("2.txt", 0.0)]
+    vectorize_files(spark, corpus, stop, os.path.join(scratch, "vectors"))
+    vectors = spark.read.parquet(os.path.join(scratch, "vectors", "vectors")).where("weight > 0").collect()
+    assert {(r.doc_id, r.term, r.weight) for r in vectors} == {("1.txt", "lantern", 1.0), ("2.txt", "glacier", 1.0)}

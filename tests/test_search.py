@@ -4,8 +4,11 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from verbarium.operators.scoring import best_line, top_k_with_fallback
+from verbarium.plans import corpus, search
+from verbarium.plans.similarity import feature_vectors
 from verbarium.plans.search import BodyVectors, line_scores, save_token_corpus
 from verbarium.sources.corpus import numbered_lines
 from verbarium.sources.tables import Tables
@@ -68,3 +71,26 @@ def test_saved_token_corpus_is_searchable(spark, data_dir, scratch):
     assert found[0] == found[1]
     weights = [{(r.doc_id, r.term, r.term_idx, r.tf): r.weight for r in v.vectors().collect()} for v in (fresh, saved)]
     assert weights[0] == pytest.approx(weights[1])
+
+
+def test_sparse_forms_hold_all_that_is_not_zero(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    rows = lambda frame, *columns: {tuple(r[c] for c in columns) for r in frame.collect()}
+    found = search.matching_documents(spark, folder).withColumns({c: F.round(c, 9) for c in ("score", "onehot_score")})
+    for column, job in (("score", search.cosine_relevance), ("onehot_score", search.cosine_onehot_relevance)):
+        full = job(spark, folder).withColumn("score", F.round("score", 9)).where("score > 0")
+        assert rows(found.where(f"{column} > 0"), "query_id", "doc_id", column) == rows(full, "query_id", "doc_id", "score")
+    terms = ("query_id", "term", "term_idx")
+    assert rows(search.query_vocabulary_terms(spark, folder), *terms) == rows(search.query_onehot(spark, folder).where("flag = 1"), *terms)
+    sparse = {r.doc_id: r for r in corpus.sparse_tfidf_vectors(spark, folder).collect()}
+    for r in corpus.dense_tfidf_vectors(spark, folder).collect():
+        own = sparse.pop(r.doc_id)
+        values = dict(zip(own["indices"], own["values"]))
+        assert own["size"] == len(r.vector) and r.vector == pytest.approx([values.get(k, 0.0) for k in range(len(r.vector))])
+    assert not sparse
+
+
+def test_feature_vectors(spark):
+    weights = spark.createDataFrame([("a", "x", 0.5), ("a", "y", 0.25), ("b", "x", 0.0)], "doc_id string, term string, weight double")
+    (row,) = feature_vectors(weights).collect()
+    assert row.doc_id == "a" and row.features.size == 1 << 18 and sorted(row.features.values) == [0.25, 0.5]

@@ -3,6 +3,8 @@
     python -m verbarium.cli wordcount INPUT OUTPUT
     python -m verbarium.cli rank-products METADATA REVIEWS OUTPUT [--k 10]
     python -m verbarium.cli search CORPUS_DIR STOPWORDS QUERY OUTPUT [--k 10]
+    python -m verbarium.cli search-body CORPUS_DIR STOPWORDS QUERY OUTPUT [--k 10]
+    python -m verbarium.cli vectorize CORPUS_DIR STOPWORDS OUTPUT
 
 Inputs may be local or cluster paths; outputs must not exist yet.  The
 session takes its master and settings from ``spark-submit`` or the
@@ -30,12 +32,19 @@ def main(argv: list[str] | None = None) -> None:
     rank.add_argument("output")
     rank.add_argument("--k", type=int, default=10)
 
-    search = sub.add_parser("search", help="closest news files to a keyword query, with best lines")
-    search.add_argument("corpus_dir")
-    search.add_argument("stopwords")
-    search.add_argument("query")
-    search.add_argument("output")
-    search.add_argument("--k", type=int, default=10)
+    searches = {"search": "closest news files to a keyword query, with best lines", "search-body": "closest news files by their cleaned bodies"}
+    for name, purpose in searches.items():
+        search = sub.add_parser(name, help=purpose)
+        search.add_argument("corpus_dir")
+        search.add_argument("stopwords")
+        search.add_argument("query")
+        search.add_argument("output")
+        search.add_argument("--k", type=int, default=10)
+
+    vectors = sub.add_parser("vectorize", help="unit TF-IDF vectors of news files and their IDF table, as Parquet")
+    vectors.add_argument("corpus_dir")
+    vectors.add_argument("stopwords")
+    vectors.add_argument("output")
 
     args = parser.parse_args(argv)
     spark = build_session("verbarium")
@@ -48,10 +57,15 @@ def main(argv: list[str] | None = None) -> None:
             from verbarium.plans.products import rank_products_files
 
             rank_products_files(spark, args.metadata, args.reviews, args.output, args.k)
+        elif args.command == "vectorize":
+            from verbarium.plans.search import vectorize_files
+
+            vectorize_files(spark, args.corpus_dir, args.stopwords, args.output)
         else:
-            from verbarium.plans.search import search_files
+            from verbarium.plans.search import search_body_files, search_files
 
-            search_files(spark, args.corpus_dir, args.stopwords, args.query, args.output, args.k)
+            job = search_files if args.command == "search" else search_body_files
+            job(spark, args.corpus_dir, args.stopwords, args.query, args.output, args.k)
     finally:
         spark.stop()
 

@@ -235,6 +235,12 @@ def dense_tfidf_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return tw.dense_vectors(unit, stats.vocabulary, stats.docs)
 
 
+def sparse_tfidf_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Unit TF-IDF weights of every news file as a sparse vector: vocabulary width, term positions and their weights."""
+    stats = CorpusStats.from_tables(Tables(spark, folder))
+    return tw.sparse_vectors(tw.normalize_weights(stats.weights, ["doc_id"], "l2"), stats.vocabulary, stats.docs)
+
+
 def top_document_frequency_terms(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
     """The ``k`` search terms found in the most news files."""
     df = CorpusStats.from_tables(Tables(spark, folder)).df

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verbarium.functions.text import body_text
+from verbarium.functions.text import body_text, strip_punctuation
 from verbarium.operators import tfidf as tw
 from verbarium.operators.reviews import top_k_per_group
 from verbarium.operators.scoring import (
@@ -105,6 +105,29 @@ def search_files(spark: SparkSession, corpus_dir: str, stopword_file: str, query
     return ranked
 
 
+def body_vectors_of_files(spark: SparkSession, corpus_dir: str, stopword_file: str) -> "BodyVectors":
+    """Unit TF-IDF vectors of the bodies of a folder of news files."""
+    from verbarium.sources.lists import read_stopword_file
+
+    files = src.read_document_folder(spark, corpus_dir).withColumnRenamed("doc_id", "file_name").withColumnRenamed("text", "content")
+    return BodyVectors.from_files(files, read_stopword_file(spark, stopword_file).select(strip_punctuation(F.col("term")).alias("term")))
+
+
+def search_body_files(spark: SparkSession, corpus_dir: str, stopword_file: str, query_file: str, output: str, k: int = 10) -> DataFrame:
+    """Search the bodies of a folder of news files; writes ``(doc_id, score)`` tuple lines in rank order and returns the ranking."""
+    from verbarium.sources.lists import read_query_file
+
+    ranked = materialize(body_vectors_of_files(spark, corpus_dir, stopword_file).search(read_query_file(spark, query_file), k), "ranked")
+    line = tuple_line(python_str_literal(F.col("doc_id")), python_number_literal(F.col("score")))
+    write_text_file_per_group(ranked.select("query_id", "rank", line.alias("value")), output, "query_id", ["rank"])
+    return ranked
+
+
+def vectorize_files(spark: SparkSession, corpus_dir: str, stopword_file: str, output: str) -> None:
+    """Write the unit body vectors of a folder of news files and their IDF table as Parquet below ``output``."""
+    body_vectors_of_files(spark, corpus_dir, stopword_file).write(output)
+
+
 # Jobs over a folder of tables -------------------------------------------------
 
 
@@ -144,6 +167,21 @@ def cosine_relevance(spark: SparkSession, folder: str) -> DataFrame:
     return full_score_grid(document_scores(stats, queries), queries, stats.docs, ["doc_id"])
 
 
+def matching_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """List-mode and one-hot cosine scores of the news files that share a term with a query.
+
+    The sparse form of :func:`cosine_relevance` and :func:`cosine_onehot_relevance`: every pair
+    it leaves out scores 0.0 in both, so its size is that of the matches.
+    """
+    tables = Tables(spark, folder)
+    stats = CorpusStats.from_tables(tables)
+    terms = query_terms(tables.search_queries())
+    onehot = index_cosine(stats.tf, stats.idf, onehot_query_vectors(terms, stats.df), ["doc_id"])
+    return index_cosine(stats.tf, stats.idf, query_vectors(terms), ["doc_id"]).join(
+        onehot.withColumnRenamed("score", "onehot_score"), ["query_id", "doc_id"]
+    )
+
+
 def cosine_onehot_relevance(spark: SparkSession, folder: str) -> DataFrame:
     """One-hot cosine score of every news file for every query."""
     tables = Tables(spark, folder)
@@ -165,6 +203,13 @@ def query_onehot(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def query_vocabulary_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """The vocabulary terms that each query holds: the rows of :func:`query_onehot` whose flag is 1."""
+    tables = Tables(spark, folder)
+    vocabulary = CorpusStats.from_tables(tables).vocabulary
+    return query_terms(tables.search_queries()).select("query_id", "term").distinct().join(vocabulary, "term").select("query_id", "term", "term_idx")
+
+
 def line_relevance(spark: SparkSession, folder: str, query_id: int | None = None) -> DataFrame:
     """Cosine score of every line of every news file for one query (default: the first)."""
     tables = Tables(spark, folder)
@@ -229,6 +274,11 @@ class BodyVectors:
         vocab = tw.ordered_index(self.df.select("term"), "term", "term_idx")
         return self.weights.join(vocab, "term").select("doc_id", "term", "term_idx", "tf", "weight")
 
+    def write(self, output: str) -> None:
+        """Write the tables ``idf`` and ``vectors`` below ``output``."""
+        self.idf.write.mode("errorifexists").parquet(f"{output}/idf")
+        self.vectors().write.mode("errorifexists").parquet(f"{output}/vectors")
+
     def scores(self, queries: DataFrame) -> DataFrame:
         """``(query_id, doc_id, score)`` against the one-hot query of known terms."""
         # Summing unit weights equals dividing the raw dot product by the
@@ -271,8 +321,7 @@ def tfidf_vectorize(spark: SparkSession, folder: str, output: str | None = None)
     """
     body = BodyVectors.from_tables(Tables(spark, folder))
     base = output or fresh_path(spark, "tfidf")
-    body.idf.write.mode("errorifexists").parquet(f"{base}/idf")
-    body.vectors().write.mode("errorifexists").parquet(f"{base}/vectors")
+    body.write(base)
     return spark.read.parquet(f"{base}/vectors")
 
 
@@ -282,8 +331,7 @@ def search_token_corpus(spark: SparkSession, corpus_path: str, queries: DataFram
     Writes the unit ``vectors``, the ``idf`` table and the ``ranking`` below ``output`` and returns the ranking read back.
     """
     body = BodyVectors.from_token_corpus(spark, corpus_path)
-    body.idf.write.mode("errorifexists").parquet(f"{output}/idf")
-    body.vectors().write.mode("errorifexists").parquet(f"{output}/vectors")
+    body.write(output)
     body.search(queries, k).write.mode("errorifexists").parquet(f"{output}/ranking")
     return spark.read.parquet(f"{output}/ranking")
 
