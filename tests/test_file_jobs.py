@@ -9,6 +9,7 @@ import pytest
 from verbarium.plans.corpus import word_count_files
 from verbarium.plans.products import rank_products_files
 from verbarium.plans.search import search_body_files, search_files, vectorize_files
+from verbarium.session import materialize, temporary_tables
 
 
 def write(path, text):
@@ -74,3 +75,12 @@ def test_body_search_and_vectors_of_files(spark, scratch):
     vectorize_files(spark, corpus, stop, os.path.join(scratch, "vectors"))
     vectors = spark.read.parquet(os.path.join(scratch, "vectors", "vectors")).where("weight > 0").collect()
     assert {(r.doc_id, r.term, r.weight) for r in vectors} == {("1.txt", "lantern", 1.0), ("2.txt", "glacier", 1.0)}
+
+
+def test_intermediate_tables_go_with_their_block(spark):
+    before = materialize(spark.range(3), "before")
+    with temporary_tables(spark):
+        within = materialize(before, "within")
+        (path,) = {os.path.dirname(f.removeprefix("file://")) for f in within.inputFiles()}
+        assert within.count() == 3 and os.path.exists(path)
+    assert not os.path.exists(path) and before.count() == 3

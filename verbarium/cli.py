@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import argparse
 
-from verbarium.session import build_session
+from verbarium.session import build_session, temporary_tables
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -49,23 +49,24 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     spark = build_session("verbarium")
     try:
-        if args.command == "wordcount":
-            from verbarium.plans.corpus import word_count_files
+        with temporary_tables(spark):
+            if args.command == "wordcount":
+                from verbarium.plans.corpus import word_count_files
 
-            word_count_files(spark, args.input, args.output)
-        elif args.command == "rank-products":
-            from verbarium.plans.products import rank_products_files
+                word_count_files(spark, args.input, args.output)
+            elif args.command == "rank-products":
+                from verbarium.plans.products import rank_products_files
 
-            rank_products_files(spark, args.metadata, args.reviews, args.output, args.k)
-        elif args.command == "vectorize":
-            from verbarium.plans.search import vectorize_files
+                rank_products_files(spark, args.metadata, args.reviews, args.output, args.k)
+            elif args.command == "vectorize":
+                from verbarium.plans.search import vectorize_files
 
-            vectorize_files(spark, args.corpus_dir, args.stopwords, args.output)
-        else:
-            from verbarium.plans.search import search_body_files, search_files
+                vectorize_files(spark, args.corpus_dir, args.stopwords, args.output)
+            else:
+                from verbarium.plans.search import search_body_files, search_files
 
-            job = search_files if args.command == "search" else search_body_files
-            job(spark, args.corpus_dir, args.stopwords, args.query, args.output, args.k)
+                job = search_files if args.command == "search" else search_body_files
+                job(spark, args.corpus_dir, args.stopwords, args.query, args.output, args.k)
     finally:
         spark.stop()
 

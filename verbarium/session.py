@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -17,6 +19,10 @@ DEFAULT_CONF = {
 }
 
 
+#: Paths of the intermediate tables that this process has stored.
+_stored: list[str] = []
+
+
 def build_session(app_name: str = "verbarium", master: str | None = None, conf: dict | None = None) -> SparkSession:
     """Create or reuse a session with adaptive execution and UTC time."""
     builder = SparkSession.builder.appName(app_name)
@@ -60,9 +66,31 @@ def materialize(df, name: str = "stage"):
     spark = df.sparkSession
     path = fresh_path(spark, name)
     df.write.mode("errorifexists").parquet(path)
+    _stored.append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the intermediate tables stored within a ``with`` block when it ends.
+
+    Results are computed from them, so write or collect a result inside the block::
+
+        with temporary_tables(spark):
+            similar_documents(spark, folder).write.parquet(output)
+
+    Only tables that :func:`materialize` wrote in the block are deleted.  Use one block at a time in a process.
+    """
+    before = len(_stored)
+    try:
+        yield
+    finally:
+        for path in _stored[before:]:
+            place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)
+        del _stored[before:]
+
+
 def target_partitions(spark: SparkSession) -> int:
     """Partitions for an explicit repartition: the shuffle setting, at least one per core.
 
