@@ -52,3 +52,11 @@ def test_raw_text_is_not_shuffled(spark, folder, job):
 
     text = plan_text(CorpusStats.from_tables(Tables(spark, folder)).terms) if job == "term_frequency" else plan_text(corpus.word_count(spark, folder))
     assert "REPARTITION" not in text
+
+
+def test_dense_vectors_are_laid_out_one_by_one(spark, folder):
+    from verbarium.plans import corpus
+
+    # A batch of vocabulary-wide vectors in a Python worker grows with the vocabulary.
+    text = plan_text(corpus.dense_tfidf_vectors(spark, folder))
+    assert "PythonEval" not in text and "ArrowEval" not in text
