@@ -60,3 +60,11 @@ def test_dense_vectors_are_laid_out_one_by_one(spark, folder):
     # A batch of vocabulary-wide vectors in a Python worker grows with the vocabulary.
     text = plan_text(corpus.dense_tfidf_vectors(spark, folder))
     assert "PythonEval" not in text and "ArrowEval" not in text
+
+
+def test_pairs_that_share_a_reviewer_are_not_joined(spark, folder):
+    from verbarium.plans.related_products import closest_by_reviewers
+
+    # Joins would write every such pair to disk, which grows with the square of a busy reviewer's products.
+    reviewed = spark.createDataFrame([(f"r{k % 3}", f"P{k}") for k in range(30)], "reviewer_id string, asin string")
+    assert "Join" not in plan_text(closest_by_reviewers(reviewed))
