@@ -68,3 +68,13 @@ def test_pairs_that_share_a_reviewer_are_not_joined(spark, folder):
     # Joins would write every such pair to disk, which grows with the square of a busy reviewer's products.
     reviewed = spark.createDataFrame([(f"r{k % 3}", f"P{k}") for k in range(30)], "reviewer_id string, asin string")
     assert "Join" not in plan_text(closest_by_reviewers(reviewed))
+
+
+def test_similar_texts_are_not_found_by_joining_on_terms(spark, monkeypatch):
+    from verbarium.operators import similarity
+
+    # Such a join writes every pair of texts that share a term, which grows with the square of a common term's texts.
+    monkeypatch.setattr(similarity, "shared_terms", None)
+    unit = spark.createDataFrame([(f"d{k}", t, w) for k in range(9) for t, w in (("shared", 0.6), (f"own{k}", 0.8))], "doc_id string, term string, weight double")
+    found = similarity.top_similar(unit, 2).where("doc_id = 'd4'").orderBy("rank").collect()
+    assert [(r["other_doc_id"], r["similarity"]) for r in found] == [("d0", 0.36), ("d1", 0.36)]
