@@ -78,3 +78,11 @@ def test_similar_texts_are_not_found_by_joining_on_terms(spark, monkeypatch):
     unit = spark.createDataFrame([(f"d{k}", t, w) for k in range(9) for t, w in (("shared", 0.6), (f"own{k}", 0.8))], "doc_id string, term string, weight double")
     found = similarity.top_similar(unit, 2).where("doc_id = 'd4'").orderBy("rank").collect()
     assert [(r["other_doc_id"], r["similarity"]) for r in found] == [("d0", 0.36), ("d1", 0.36)]
+
+
+def test_texts_that_share_a_term_are_not_joined(spark):
+    from verbarium.operators.similarity import threshold_pairs
+
+    unit = spark.createDataFrame([(f"d{k}", "shared", 1.0) for k in range(9)], "doc_id string, term string, weight double")
+    pairs = threshold_pairs(unit, unit.select("term").distinct(), 0.8)
+    assert "Join" not in plan_text(pairs) and pairs.count() == 36
