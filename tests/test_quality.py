@@ -36,6 +36,19 @@ def test_rating_model_beats_the_mean(spark, data_dir, tmp_path):
     assert os.path.isdir(tmp_path / "model")
 
 
+def test_rating_model_fits_on_stored_features(spark, data_dir, tmp_path, monkeypatch):
+    from pyspark.ml import PipelineModel
+    from pyspark.ml.tuning import TrainValidationSplit
+
+    fitted, fit = [], TrainValidationSplit.fit
+    monkeypatch.setattr(TrainValidationSplit, "fit", lambda self, rows: fitted.append(rows.columns) or fit(self, rows))
+    rating_from_text_model(spark, os.path.join(data_dir, "sf0.001"), str(tmp_path / "model"))
+    assert fitted == [["overall", "features"]]  # no text, so no fit cuts it into words again
+    # The saved model still starts from the text.
+    review = spark.createDataFrame([("fine strings",)], "review_text string")
+    assert PipelineModel.load(str(tmp_path / "model")).transform(review).first()["prediction"] is not None
+
+
 def test_clusters_cover_every_file(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.01")
     clusters = {r.doc_id: r.cluster for r in document_clusters(spark, folder, k=4).collect()}

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from verbarium.functions.patterns import TOKEN
 from verbarium.operators.tfidf import ordered_index
-from verbarium.session import fresh_path
+from verbarium.session import fresh_path, materialize
 from verbarium.sources.tables import Tables
 
 DAY = 86400
@@ -61,7 +61,7 @@ def rating_from_text_model(spark: SparkSession, folder: str, model_path: str | N
     held-out quarter of the training rows.  Predictions are clipped to the
     1-5 star range.
     """
-    from pyspark.ml import Pipeline
+    from pyspark.ml import PipelineModel
     from pyspark.ml.evaluation import RegressionEvaluator
     from pyspark.ml.feature import HashingTF, RegexTokenizer
     from pyspark.ml.regression import LinearRegression
@@ -74,21 +74,18 @@ def rating_from_text_model(spark: SparkSession, folder: str, model_path: str | N
     train = labelled.where(F.col("unix_review_time") < TRAIN_BEFORE)
     test = labelled.where(F.col("unix_review_time") >= TRAIN_BEFORE)
     regression = LinearRegression(featuresCol="features", labelCol="overall", elasticNetParam=0.0, maxIter=50)
-    pipeline = Pipeline(
-        stages=[
-            RegexTokenizer(inputCol="review_text", outputCol="words", pattern=TOKEN, gaps=False),
-            HashingTF(inputCol="words", outputCol="features", numFeatures=1 << 18, binary=True),
-            regression,
-        ]
-    )
+    words = RegexTokenizer(inputCol="review_text", outputCol="words", pattern=TOKEN, gaps=False)
+    terms = HashingTF(inputCol="words", outputCol="features", numFeatures=1 << 18, binary=True)
+    # Every fit reads the training rows several times, so their texts are cut into words once.
+    features = materialize(terms.transform(words.transform(train)).select("overall", "features"), "rating-features")
     search = TrainValidationSplit(
-        estimator=pipeline,
+        estimator=regression,
         estimatorParamMaps=ParamGridBuilder().addGrid(regression.regParam, [0.3, 1.0, 3.0]).build(),
         evaluator=RegressionEvaluator(labelCol="overall", metricName="rmse"),
         trainRatio=0.75,
         seed=11,
     )
-    model = search.fit(train).bestModel
+    model = PipelineModel([words, terms, search.fit(features).bestModel])
     model.write().save(model_path or fresh_path(spark, "rating-model"))
     scored = model.transform(test)
     predicted = F.least(F.lit(5.0), F.greatest(F.lit(1.0), F.col("prediction")))
