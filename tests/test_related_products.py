@@ -117,3 +117,16 @@ def test_also_bought_network(spark, data_dir):
     want = solved(sorted({r["asin"] for r in rows} | {b for _, b in links}), links)
     got = {r["asin"]: (r["n_links_in"], r["score"]) for r in rp.related_product_rank(spark, folder).collect()}
     assert got.keys() == want.keys() and all(got[n][0] == want[n][0] and abs(got[n][1] / want[n][1] - 1) < 1e-4 for n in want)
+
+
+def test_link_rank_moves_lists_of_targets(spark, monkeypatch):
+    from verbarium.operators import links as module
+
+    rows, store = [], module.materialize
+    monkeypatch.setattr(module, "materialize", lambda table, name: rows.append((name, store(table, name))) or rows[-1][1])
+    nodes = [f"n{k}" for k in range(20)]
+    links = [("n0", n) for n in nodes[1:]] + [("n1", "n0")]
+    found = link_rank(spark.createDataFrame(links, "source string, target string"), spark.createDataFrame([(n,) for n in nodes], "node string"))
+    want = solved(nodes, links)
+    assert all(abs(r["score"] / want[r["node"]][1] - 1) < 1e-4 for r in found.collect())
+    assert next(table for name, table in rows if name == "links").count() == 2  # one row for each source, not for each link
