@@ -86,3 +86,15 @@ def test_texts_that_share_a_term_are_not_joined(spark):
     unit = spark.createDataFrame([(f"d{k}", "shared", 1.0) for k in range(9)], "doc_id string, term string, weight double")
     pairs = threshold_pairs(unit, unit.select("term").distinct(), 0.8)
     assert "Join" not in plan_text(pairs) and pairs.count() == 36
+
+
+def test_single_candidates_are_not_sent_to_reviewers(spark):
+    from verbarium.plans.related_products import recommend_products
+
+    # Ten candidates for each review would be shuffled twice; lists of them are sent once.
+    reviewed = spark.createDataFrame([("r0", "A"), ("r1", "B")], "reviewer_id string, asin string")
+    related = spark.createDataFrame([("A", "B", 0.5), ("B", "A", 0.5)], "asin string, other_asin string, similarity double")
+    found = recommend_products(reviewed, related)
+    plan = plan_text(found)
+    assert "Exchange" not in plan[: plan.index("Generate")] and "Exchange" in plan[plan.index("Generate") :]
+    assert sorted(map(tuple, found.collect())) == [("r0", 1, "B", 0.5), ("r1", 1, "A", 0.5)]
