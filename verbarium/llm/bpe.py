@@ -25,9 +25,9 @@ from verbarium.llm.texts import WordTable, give_back, row_slices
 #: How byte-level BPE vocabularies split text into words: contractions, letters, digits, other signs, white space.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 #: Characters of one text that are split into words at a time.
-SEGMENT = 500_000
+SEGMENT = 250_000
 #: New words that are matched with the vocabulary at a time.
-MATCHED = 20_000
+MATCHED = 10_000
 #: Bytes up to which words are merged together, in rows of equal width.
 USUAL_WORD = 32
 #: Stands between words that are matched together; no token holds it.
